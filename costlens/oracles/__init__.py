@@ -1,0 +1,15 @@
+"""DuckDB SQL stating what some queries return, one ``.sql`` file per query,
+named after it.  The tests run each file against the same tables and compare
+it with the Spark result."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_all() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return out
