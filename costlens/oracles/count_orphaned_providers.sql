@@ -1,0 +1,7 @@
+WITH pc AS (
+  SELECT p.*, c.account_id AS c_account_id, c.org_id AS c_org_id
+  FROM providers p JOIN customers c ON p.customer_id = c.id
+)
+SELECT count(DISTINCT uuid) AS count, COALESCE(c_account_id, 'unknown') AS account_id, type AS source_type, c_org_id AS org_id
+FROM pc WHERE NOT EXISTS (SELECT 1 FROM sources s WHERE s.provider_uuid = pc.uuid)
+GROUP BY c_account_id, c_org_id, type
