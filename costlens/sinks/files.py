@@ -31,8 +31,7 @@ def export_csv(df: DataFrame, path: str) -> None:
     folder at ``path`` is replaced, so a rerun for the same day overwrites.
     """
     ready = _csv_ready(df)
-    (ready.write.mode("overwrite").option("header", True).option("emptyValue", '""')
-     .csv(path))
+    ready.write.mode("overwrite").option("header", True).csv(path)
     spark = df.sparkSession
     if not _has_header(spark, path):
         # An empty result produced no part file; write a header-only file.
@@ -50,9 +49,16 @@ def _has_header(spark: SparkSession, path: str) -> bool:
     return False
 
 
+# The writer stores NULL as an empty field and '' as a quoted empty field.  The
+# reader's default NULL marker is '' too, which would turn both into NULL; a
+# control character that does not occur in report text keeps them apart.
+_NULL_MARKER = "\u0001"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder back with every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read a CSV folder back with every column as text; '' stays ''."""
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("nullValue", _NULL_MARKER).csv(path))
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
