@@ -99,13 +99,16 @@ def eligible_tenants(
     providers: DataFrame | None = None,
     provider_types: tuple[str, ...] | None = None,
     exclude: tuple[str, ...] = (),
+    distinct: bool = True,
 ) -> DataFrame:
     """Distinct tenant names the cross-tenant jobs may read.
 
     A tenant qualifies when a customer has a tenant record for it, its schema
     is provisioned and its name starts with one of the tenant prefixes
     (case-sensitive).  Optionally the customer must own a provider of one of
-    ``provider_types``, and names in ``exclude`` are dropped.
+    ``provider_types``, and names in ``exclude`` are dropped.  With
+    ``distinct=False`` a name may repeat; that form is enough (and needs no
+    shuffle) when the list is only used as the right side of a semi join.
     """
     name = F.col("schema_name")
     prefix = F.lit(False)
@@ -121,4 +124,5 @@ def eligible_tenants(
             F.col("customer_id").alias("owner_id")
         )
         base = base.join(owners, base["id"] == owners["owner_id"], "left_semi")
-    return base.select(name.alias("tenant")).distinct()
+    names = base.select(name.alias("tenant"))
+    return names.distinct() if distinct else names

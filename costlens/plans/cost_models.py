@@ -23,7 +23,7 @@ def cost_model_assignments(t: Tables, p: RunParams) -> DataFrame:
     Copies of a model (equal uuid within a tenant) and repeated uuids in its
     provider list are collapsed, so each (tenant, model, provider) appears once.
     """
-    models = scan_tenant_tables(t.cost_models, eligible_tenants(t.customers, p)).dropDuplicates(
+    models = scan_tenant_tables(t.cost_models, eligible_tenants(t.customers, p, distinct=False)).dropDuplicates(
         ["tenant", "uuid"]
     )
     mapped = models.select("*", F.explode(F.array_distinct("provider_uuids")).alias("mapped_uuid"))

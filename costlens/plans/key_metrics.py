@@ -104,8 +104,8 @@ def _measure_type(name: str, monthly: bool = False) -> str:
     return "decimal(38,2)" if monthly else "decimal(33,2)"
 
 
-def _staging_tenants(t: Tables, p: RunParams) -> DataFrame:
-    return eligible_tenants(t.customers, p, exclude=p.excluded_tenants)
+def _staging_tenants(t: Tables, p: RunParams, distinct: bool = True) -> DataFrame:
+    return eligible_tenants(t.customers, p, exclude=p.excluded_tenants, distinct=distinct)
 
 
 def _window(df: DataFrame, p: RunParams) -> DataFrame:
@@ -125,7 +125,7 @@ def cloud_costs_daily(t: Tables, p: RunParams) -> DataFrame:
     currency-day whose credits are all NULL adds nothing to it.
     """
     tenants = _staging_tenants(t, p)
-    facts = scan_tenant_tables(_window(t.cloud_costs, p), tenants)
+    facts = scan_tenant_tables(_window(t.cloud_costs, p), _staging_tenants(t, p, distinct=False))
     cloud = F.col("cloud")
 
     def on(name):
@@ -172,7 +172,7 @@ def cluster_costs_daily(t: Tables, p: RunParams) -> DataFrame:
     usage lines.
     """
     tenants = _staging_tenants(t, p)
-    usage = scan_tenant_tables(_window(t.ocp_usage, p), tenants)
+    usage = scan_tenant_tables(_window(t.ocp_usage, p), _staging_tenants(t, p, distinct=False))
     keys = ["tenant", "usage_start"]
 
     raw = convert_currency(
@@ -245,7 +245,7 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
       peak GB-month times the days in that month.
     """
     tenants = _staging_tenants(t, p)
-    usage = scan_tenant_tables(_window(t.ocp_usage, p), tenants)
+    usage = scan_tenant_tables(_window(t.ocp_usage, p), _staging_tenants(t, p, distinct=False))
     pods = usage.where(F.col("data_source") == "Pod")
     volumes = usage.where(F.col("data_source") == "Storage")
     nodes = _inventory_nodes(t)
@@ -335,9 +335,11 @@ class KeyMetricsStaging:
 
     tables: Tables
     params: RunParams
+    # Persist only when more than one consumer reads the staging.
+    reuse: bool = True
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
 
     @cached_property
     def cloud(self) -> DataFrame:
@@ -381,7 +383,7 @@ def fleet_totals_from(cloud: DataFrame, cluster_costs: DataFrame, capacity: Data
 
 
 def fleet_totals_daily(t: Tables, p: RunParams, staging: KeyMetricsStaging | None = None) -> DataFrame:
-    s = staging or KeyMetricsStaging(t, p)
+    s = staging or KeyMetricsStaging(t, p, reuse=False)
     return fleet_totals_from(s.cloud, s.cluster_costs, s.capacity)
 
 
@@ -406,14 +408,14 @@ def _monthly(staged: DataFrame, keys_extra: list[str], rules: dict[str, str],
 
 def customer_km_cloud_costs(t: Tables, p: RunParams, staging: KeyMetricsStaging | None = None) -> DataFrame:
     """Monthly cloud cost per pseudonymised tenant (sums of rounded days)."""
-    s = staging or KeyMetricsStaging(t, p)
+    s = staging or KeyMetricsStaging(t, p, reuse=False)
     return _monthly(s.cloud, [], {m: "sum" for m in CLOUD_MEASURES},
                     order=["id", "month", *CLOUD_MEASURES])
 
 
 def customer_km_openshift_costs(t: Tables, p: RunParams, staging: KeyMetricsStaging | None = None) -> DataFrame:
     """Monthly cluster cost and cost-model charges per pseudonymised tenant."""
-    s = staging or KeyMetricsStaging(t, p)
+    s = staging or KeyMetricsStaging(t, p, reuse=False)
     return _monthly(s.cluster_costs, [], {m: "sum" for m in CLUSTER_COST_MEASURES},
                     order=["id", "month", *CLUSTER_COST_MEASURES])
 
@@ -421,7 +423,7 @@ def customer_km_openshift_costs(t: Tables, p: RunParams, staging: KeyMetricsStag
 def customer_km_openshift_infra(t: Tables, p: RunParams, staging: KeyMetricsStaging | None = None) -> DataFrame:
     """Monthly capacity per pseudonymised tenant and architecture: flows are
     summed, levels take the month's peak."""
-    s = staging or KeyMetricsStaging(t, p)
+    s = staging or KeyMetricsStaging(t, p, reuse=False)
     rules = {m: ("sum" if m in CAPACITY_SUMMED else "max") for m in CAPACITY_MEASURES}
     order = ["id", "month", *CAPACITY_MEASURES]
     order.insert(4, "architecture")

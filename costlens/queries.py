@@ -235,7 +235,7 @@ def scan_table(spark: SparkSession, root: str) -> DataFrame:
 def scan_tenant_tables(spark: SparkSession, root: str) -> DataFrame:
     """Cost lines of every eligible tenant."""
     t, p = _ctx(spark, root)
-    return _scan_tenant_tables(t.cloud_costs, cohorts.eligible_tenants(t.customers, p))
+    return _scan_tenant_tables(t.cloud_costs, cohorts.eligible_tenants(t.customers, p, distinct=False))
 
 
 def eligible_tenants(spark: SparkSession, root: str) -> DataFrame:

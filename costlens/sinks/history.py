@@ -56,14 +56,15 @@ def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
     upd = updates.where(F.col("date").isNotNull()).select(
         *cols, F.date_format("date", "yyyy-MM").alias(MONTH)
     )
-    if _exists(spark, path):
-        old = spark.read.schema(history_schema()).parquet(path)
-        touched = upd.select(MONTH).distinct()
-        old_touched = old.join(touched, MONTH, "left_semi")
-        kept = old_touched.join(upd.select("date"), "date", "left_anti")
-        merged = kept.unionByName(upd)
-    else:
-        merged = upd
+    if not _exists(spark, path):
+        # First run: nothing to merge with, write the history directly.
+        upd.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        return
+    old = spark.read.schema(history_schema()).parquet(path)
+    touched = upd.select(MONTH).distinct()
+    old_touched = old.join(touched, MONTH, "left_semi")
+    kept = old_touched.join(upd.select("date"), "date", "left_anti")
+    merged = kept.unionByName(upd)
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
     staged = spark.read.schema(history_schema()).parquet(staging)

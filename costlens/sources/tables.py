@@ -32,13 +32,14 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def scan_tenant_tables(table: DataFrame, tenants: DataFrame) -> DataFrame:
     """Rows of a tenant-scoped table that belong to the given tenants.
 
-    ``tenants`` has one column ``tenant``.  It is de-duplicated and applied as
-    a left-semi join, so a tenant listed twice never duplicates rows and the
-    join can never multiply the (large) fact side.  The tenant list grows with
-    the number of customers, not with the facts; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    ``tenants`` has a column ``tenant``.  It is applied as a left-semi join,
+    so a tenant listed twice never duplicates rows and the join can never
+    multiply the (large) fact side; no de-duplication (and no shuffle) of the
+    list is needed.  The list grows with the number of customers, not with the
+    facts; Spark broadcasts it when its measured size is under the broadcast
+    threshold and shuffles otherwise.
     """
-    return table.join(tenants.select("tenant").distinct(), "tenant", "left_semi")
+    return table.join(tenants.select("tenant"), "tenant", "left_semi")
 
 
 class Tables:
