@@ -24,7 +24,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from costlens.operators.calendar import fill_calendar, month_window
 from costlens.operators.cohorts import eligible_tenants
 from costlens.operators.currency import convert_currency
 from costlens.operators.misc import pseudonymize
+from costlens.session import checkpoint_dir
 from costlens.sources.tables import Tables, scan_tenant_tables
 
 # ---------------------------------------------------------------------------
@@ -251,15 +251,22 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
     nodes = _inventory_nodes(t)
     day = F.col("usage_start").alias("date")
 
-    # Roles.
+    # Pod lines are reduced to one row per (tenant, node, day) before they meet
+    # the inventory: the peak of a peak is the peak, so the result is the same,
+    # and the join sees node-days instead of raw lines.  A node name shared by
+    # many clusters (``master-0``) is then a handful of rows, not a hot key.
+    node_days = pods.groupBy("tenant", "node", "usage_start").agg(
+        F.max("node_capacity_cpu_cores").alias("cores"),
+        F.max("node_capacity_memory_gigabytes").alias("mem"),
+    )
+    node_hit = (node_days["tenant"] == nodes["tenant"]) & (node_days["node"] == nodes["inv_node"])
+
+    # Roles: every rate type; unmatched node-days land in one NULL group per day.
     role = F.col("node_role")
     node_info = (
-        pods.join(nodes, (pods["tenant"] == nodes["tenant"]) & (pods["node"] == nodes["inv_node"]), "left")
-        .groupBy(pods["tenant"], "inv_node", "node_role", "raw_arch", "usage_start")
-        .agg(
-            F.max("node_capacity_cpu_cores").alias("cores"),
-            F.max("node_capacity_memory_gigabytes").alias("mem"),
-        )
+        node_days.join(nodes, node_hit, "left")
+        .groupBy(node_days["tenant"], "inv_node", "node_role", "raw_arch", "usage_start")
+        .agg(F.max("cores").alias("cores"), F.max("mem").alias("mem"))
     )
     role_aggs = []
     for prefix, roles in (("infra", ("infra",)), ("control_plane", CONTROL_PLANE_ROLES),
@@ -273,17 +280,28 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
     node_counts = node_info.groupBy("tenant", _arch("raw_arch").alias("architecture"),
                                     day).agg(*role_aggs)
 
-    # Compute.
-    compute = (
+    # Compute: lines without a rate type, reduced per (cluster, node, day) first.
+    cluster_nodes = (
         pods.where(F.col("cost_model_rate_type").isNull())
-        .join(nodes, (pods["tenant"] == nodes["tenant"]) & (pods["node"] == nodes["inv_node"]), "inner")
-        .groupBy(pods["tenant"], "usage_start", "cluster_id", "raw_arch")
+        .groupBy("tenant", "usage_start", "cluster_id", "node")
         .agg(
-            F.countDistinct("node").alias("nodes"),
             F.max("cluster_capacity_cpu_core_hours").alias("core_hours"),
             F.max("cluster_capacity_memory_gigabyte_hours").alias("mem_hours"),
         )
     )
+    compute = (
+        cluster_nodes.join(
+            nodes,
+            (cluster_nodes["tenant"] == nodes["tenant"]) & (cluster_nodes["node"] == nodes["inv_node"]),
+            "inner",
+        )
+        .groupBy(cluster_nodes["tenant"], "usage_start", "cluster_id", "raw_arch")
+        .agg(
+            F.countDistinct("node").alias("nodes"),
+            F.max("core_hours").alias("core_hours"),
+            F.max("mem_hours").alias("mem_hours"),
+        )
+    )
     compute_agg = compute.groupBy("tenant", day, _arch("raw_arch").alias("architecture")).agg(
         F.countDistinct("cluster_id").alias("cluster_count"),
         F.sum("nodes").alias("node_count"),
@@ -330,8 +348,15 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
 # ---------------------------------------------------------------------------
 @dataclass
 class KeyMetricsStaging:
-    """The three daily staging tables of one run, persisted on first use
-    because each feeds both a monthly report and the fleet totals."""
+    """The three daily staging tables of one run.
+
+    Each feeds both a monthly report and the fleet totals, so with ``reuse``
+    it is persisted on first use as a reliable checkpoint in the session's
+    shared checkpoint folder.  The staging is small (tenants x days) while
+    recomputing it means rescanning the largest tables; a checkpoint, unlike
+    cached blocks, survives the loss of the executors that computed it and
+    cuts the lineage the consumers carry.
+    """
 
     tables: Tables
     params: RunParams
@@ -339,7 +364,10 @@ class KeyMetricsStaging:
     reuse: bool = True
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
+        if not self.reuse:
+            return df
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def cloud(self) -> DataFrame:
@@ -355,8 +383,7 @@ class KeyMetricsStaging:
 
     def release(self) -> None:
         for name in ("cloud", "cluster_costs", "capacity"):
-            if name in self.__dict__:
-                self.__dict__.pop(name).unpersist()
+            self.__dict__.pop(name, None)
 
 
 # ---------------------------------------------------------------------------
