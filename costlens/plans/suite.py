@@ -13,6 +13,7 @@ key-metrics staging) are persisted for the run and released at the end.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,32 +192,42 @@ class RunOutputs:
         return f"{self.root}/history"
 
 
+def _publish(spark: SparkSession, spec: ReportSpec, ctx: RunContext, out: RunOutputs) -> tuple:
+    day_dir = export_snapshot(spec.build(ctx), out.snapshot_root, spec.name, ctx.p.as_of)
+    stored = spark.read.parquet(day_dir)
+    export_csv(stored, f"{out.csv_root}/{spec.name}")
+    return spec, day_dir
+
+
 def run_report_suite(
     t: Tables, p: RunParams, out: RunOutputs, target: str | None = None,
-    include_optional: bool = False,
+    include_optional: bool = False, parallelism: int = 4,
 ) -> DataFrame:
     """Compute and publish every due report; return (target, report, row_count).
 
     Per report: one snapshot write, then the CSV folder from the snapshot.
     Gauge samples of all gauge reports go to one Parquet folder.  The fleet
     totals are merged into the history before the monthly totals report reads
-    it.  A rerun for the same day replaces that day's outputs.
+    it.  Independent reports are published ``parallelism`` at a time (Spark
+    runs jobs submitted from several threads side by side), so small reports
+    do not leave the cluster idle.  A rerun for the same day replaces that
+    day's outputs.
     """
     spark = t.spark
     ctx = RunContext(t, p, out.history_path)
     due = due_reports(p, target, include_optional)
-    published = []
-    gauges = []
     try:
         if any(s.name == "customer_km_totals" for s in due):
             upsert_history(spark, out.history_path, key_metrics.fleet_totals_daily(t, p, ctx.staging))
-        for spec in due:
-            day_dir = export_snapshot(spec.build(ctx), out.snapshot_root, spec.name, p.as_of)
-            stored = spark.read.parquet(day_dir)
-            export_csv(stored, f"{out.csv_root}/{spec.name}")
-            if spec.gauge is not None:
-                gauges.append(report_gauges(spark, spec, stored, p))
-            published.append((spec, day_dir))
+        if any(s.name.startswith("customer_km_") for s in due):
+            # Materialise the shared staging once, before the threads read it.
+            ctx.staging.cloud, ctx.staging.cluster_costs, ctx.staging.capacity
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            published = list(pool.map(lambda spec: _publish(spark, spec, ctx, out), due))
+        gauges = [
+            report_gauges(spark, spec, spark.read.parquet(day_dir), p)
+            for spec, day_dir in published if spec.gauge is not None
+        ]
         if gauges:
             union = gauges[0]
             for g in gauges[1:]:
