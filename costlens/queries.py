@@ -23,7 +23,18 @@ from costlens.operators.currency import convert_currency as _convert_currency
 from costlens.operators.latest import newest_by_id
 from costlens.operators.misc import manifest_progress as _manifest_progress
 from costlens.operators.misc import pseudonymize as _pseudonymize
-from costlens.plans import adoption, cost_models, fleet, health, key_metrics, status, suite, tags, usage
+from costlens.plans import (
+    adoption,
+    cost_breakdown,
+    cost_models,
+    fleet,
+    health,
+    key_metrics,
+    status,
+    suite,
+    tags,
+    usage,
+)
 from costlens.session import run_folder
 from costlens.sinks import files
 from costlens.sinks.history import read_history
@@ -123,6 +134,8 @@ def cluster_capacity_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 fleet_totals_daily = _report(key_metrics.fleet_totals_daily)
+unconverted_costs = _report(cost_breakdown.unconverted_costs)
+provider_cost_monthly = _report(cost_breakdown.provider_cost_monthly)
 customer_km_cloud_costs = _report(key_metrics.customer_km_cloud_costs)
 customer_km_openshift_costs = _report(key_metrics.customer_km_openshift_costs)
 customer_km_openshift_infra = _report(key_metrics.customer_km_openshift_infra)
