@@ -35,7 +35,7 @@ from costlens.plans import (
     tags,
     usage,
 )
-from costlens.session import run_folder
+from costlens.session import run_folder, stable_folder
 from costlens.sinks import files
 from costlens.sinks.history import read_history
 from costlens.sinks.history import upsert_history as _upsert_history
@@ -193,9 +193,10 @@ def upsert_history(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- run and publication ----------------------------------------------------
 def run_report_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Compute and publish every report due on the run date."""
+    """Compute and publish every report due on the run date.  Outputs go to
+    one folder per session, so running it again replaces that day's outputs."""
     t, p = _ctx(spark, root)
-    out = suite.RunOutputs(run_folder(spark, "report_suite"))
+    out = suite.RunOutputs(stable_folder(spark, "report_suite"))
     return suite.run_report_suite(t, p, out)
 
 
@@ -334,14 +335,26 @@ def manifest_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- streams ----------------------------------------------------------------
+def _stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder to watch and file filter for a table stored as one file or as a
+    folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return path, None
+    return root, f"{name}.parquet"
+
+
 def manifest_progress_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the manifest records, stop, restart on the same checkpoint, and
     return the current progress per manifest."""
     Tables(spark, root)
     work = run_folder(spark, "manifest_progress_stream")
+    source, glob = _stream_source(spark, root, "manifests")
     for _ in range(2):
-        q = jobs.start_manifest_progress(spark, root, f"{work}/out", f"{work}/checkpoint",
-                                         file_glob="manifests.parquet")
+        q = jobs.start_manifest_progress(spark, source, f"{work}/out", f"{work}/checkpoint",
+                                         file_glob=glob)
         q.awaitTermination()
     return jobs.read_manifest_progress(spark, f"{work}/out")
 
@@ -351,8 +364,9 @@ def daily_cloud_cost_stream(spark: SparkSession, root: str) -> DataFrame:
     the daily base-currency cost per tenant."""
     t, _ = _ctx(spark, root)
     work = run_folder(spark, "daily_cloud_cost_stream")
+    source, glob = _stream_source(spark, root, "cloud_costs")
     for _ in range(2):
-        q = jobs.start_daily_cloud_cost(spark, root, f"{work}/out", f"{work}/checkpoint",
-                                        file_glob="cloud_costs.parquet")
+        q = jobs.start_daily_cloud_cost(spark, source, f"{work}/out", f"{work}/checkpoint",
+                                        file_glob=glob)
         q.awaitTermination()
     return jobs.read_daily_cloud_cost(spark, f"{work}/out", t.exchange_rates)

@@ -47,6 +47,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def stable_folder(spark: SparkSession, name: str) -> str:
+    """The same folder for ``name`` on every call in this session, so a rerun
+    writes over its previous outputs."""
+    base = checkpoint_dir(spark)
+    path = f"{base.rstrip('/')}/costlens/{name}"
+    if "://" not in path or path.startswith("file:"):
+        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)
+    return path
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's outputs under the shared work area."""
     base = checkpoint_dir(spark)
