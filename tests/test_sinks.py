@@ -6,8 +6,6 @@ import datetime as dt
 import decimal
 import os
 
-from pyspark.sql import functions as F
-
 from costlens.plans.key_metrics import TOTAL_MEASURES
 from costlens.sinks import files
 from costlens.sinks.gauges import gauge_samples
@@ -98,4 +96,3 @@ def test_gauge_label_text_for_booleans_and_arrays(spark):
     out = gauge_samples(df, "m", ["setup_complete", "domain"], "production").collect()[0]
     assert dict(out["labels"]) == {"setup_complete": "true", "domain": '["x"]', "namespace": "production"}
     assert out["value"] == 3 and out["metric"] == "m"
-    assert F is not None

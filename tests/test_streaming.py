@@ -15,7 +15,7 @@ from tests.compare import assert_same
 def _split(spark, df, folder, parts):
     for i, chunk in enumerate(df.randomSplit([1.0] * parts, seed=7)):
         chunk.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part{i}"))
-        # move the single part file to the top-level folder the stream watches
+    # Link every part file into the one folder the stream watches.
     out = os.path.join(folder, "landing")
     os.makedirs(out, exist_ok=True)
     for i in range(parts):
