@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 from costlens.functions.columns import to_money
 
 
+# Largest rates table that is broadcast to every task.  The table has one row
+# per currency, and there are fewer than 200 currency codes in use.
+MAX_BROADCAST_RATES = 10_000
+
+
 def rate_lookup(rates: DataFrame) -> DataFrame:
-    """(currency_key, exchange_rate), broadcast to every task.
+    """(currency_key, exchange_rate), broadcast to every task when small.
 
-    The table has one row per currency, so its size is bounded by the number
-    of currencies in the world, not by the data.
+    The row count is checked first (a Parquet count reads only file footers);
+    a table above :data:`MAX_BROADCAST_RATES` rows is left to the planner,
+    which then shuffles it like any other join side.
     """
-    return F.broadcast(
-        rates.select(
-            F.lower("currency_type").alias("_currency_key"),
-            F.col("exchange_rate").alias("_rate"),
-        )
+    lookup = rates.select(
+        F.lower("currency_type").alias("_currency_key"),
+        F.col("exchange_rate").alias("_rate"),
     )
+    return F.broadcast(lookup) if rates.count() <= MAX_BROADCAST_RATES else lookup
 
 
 def convert_currency(

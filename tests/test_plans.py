@@ -39,3 +39,16 @@ def test_window_is_pushed_into_the_scan(spark, sf001):
     plan = _plan(cloud_costs_daily(Tables(spark, sf001), RunParams()))
     assert "GreaterThanOrEqual(usage_start,2023-11-01)" in plan
     assert "LessThan(usage_start,2024-02-01)" in plan
+
+
+def test_rates_broadcast_only_below_the_size_limit(spark):
+    from costlens.operators import currency
+
+    def hinted(n):
+        rates = spark.range(n).selectExpr("concat('c', id) AS currency_type",
+                                          "CAST(1 AS DECIMAL(12,6)) AS exchange_rate")
+        plan = currency.rate_lookup(rates)._jdf.queryExecution().analyzed().toString()
+        return "broadcast" in plan.lower()
+
+    assert hinted(10)
+    assert not hinted(currency.MAX_BROADCAST_RATES + 1)
