@@ -11,6 +11,7 @@ import pytest
 
 from costlens import queries
 from tests.fixtures import customer, d, dec, manifest, provider, source, user, write_tables
+from tests.fixtures import ts as ts_
 
 
 @pytest.fixture
@@ -160,3 +161,77 @@ def test_eligibility_is_case_sensitive_and_needs_provisioning(spark, root):
         customer(5, "acct5", tenant=None), customer(6, "org1"),
     ])
     assert rows(queries.eligible_tenants(spark, root)) == [{"tenant": "org1"}]
+
+
+def _usage(day, node, source="Pod", cluster="c1", pvc=None, rate=None, cores="4", core_hours="96",
+           period=1, **extra):
+    row = {f: None for f in (
+        "infrastructure_raw_cost", "cost_model_cpu_cost", "cost_model_memory_cost", "cost_model_volume_cost",
+        "node_capacity_memory_gigabytes", "cluster_capacity_memory_gigabyte_hours",
+        "volume_request_storage_gigabyte_months", "persistentvolumeclaim_capacity_gigabyte_months")}
+    row.update({"tenant": "acct1", "report_period_id": period, "usage_start": d(day), "source_uuid": "p1",
+                "cluster_id": cluster, "data_source": source, "namespace": "ns", "node": node,
+                "persistentvolumeclaim": pvc, "cost_model_rate_type": rate, "raw_currency": "usd",
+                "node_capacity_cpu_cores": dec(cores) if cores else None,
+                "cluster_capacity_cpu_core_hours": dec(core_hours) if core_hours else None})
+    row.update(extra)
+    return row
+
+
+def _inv(name, rtype, arch=None, role="worker", cluster="c1", uuid="u1"):
+    return {"tenant": "acct1", "cluster_uuid": uuid, "cluster_id": cluster, "resource_type": rtype,
+            "resource_name": name, "node_role": role, "architecture": arch}
+
+
+def test_two_architecture_cluster_counts_twice_in_fleet_totals(spark, root):
+    write_tables(spark, root, customers=[customer(1, "acct1")],
+                 ocp_usage=[
+                     _usage("2024-01-10", "n1"), _usage("2024-01-10", "n2"),
+                     _usage("2024-01-10", None, source="Storage", pvc="claim1", cores=None, core_hours=None,
+                            volume_request_storage_gigabyte_months=dec("1"),
+                            persistentvolumeclaim_capacity_gigabyte_months=dec("2")),
+                 ],
+                 cluster_inventory=[_inv("n1", "node", arch="amd64"), _inv("n2", "node", arch="arm64")])
+    day = [r for r in rows(queries.fleet_totals_daily(spark, root)) if r["date"] == d("2024-01-10")][0]
+    assert day["total_cluster_count"] == 2 and day["total_pvc_count"] == 2
+    staged = [r for r in rows(queries.cluster_capacity_daily(spark, root)) if r["date"] == d("2024-01-10")]
+    assert sorted(r["architecture"] for r in staged) == ["amd64", "arm64"]
+    assert all(r["volume_request_gb"] == decimal.Decimal("31.00") for r in staged)
+
+
+def test_node_cores_round_half_away_from_zero(spark, root):
+    write_tables(spark, root, customers=[customer(1, "acct1")],
+                 providers=[provider("p1", 1, ptype="OCP")],
+                 report_periods=[{"tenant": "acct1", "id": 1, "provider_id": "p1", "cluster_id": "c1",
+                                  "report_period_start": ts_("2024-01-01 00:00:00")}],
+                 ocp_usage=[_usage("2024-01-10", "n1", cores="7.5")])
+    got = rows(queries.node_capacity_monthly(spark, root))
+    assert [(r["node"], r["cpu_cores"], r["report_month"]) for r in got] == [("n1", 8, d("2024-01-01"))]
+
+
+def test_size_report_takes_each_maximum_on_its_own(spark, root):
+    periods = [{"tenant": "acct1", "id": i, "provider_id": "p1", "cluster_id": "c1",
+                "report_period_start": ts_(start)} for i, start in ((1, "2023-12-01 00:00:00"),
+                                                                   (2, "2024-01-01 00:00:00"))]
+    tags = [{"tenant": "acct1", "platform": "OCP", "label_source": "pod", "report_period_id": 1,
+             "key": "k", "values": [f"v{i}" for i in range(5)]},
+            {"tenant": "acct1", "platform": "OCP", "label_source": "pod", "report_period_id": 2,
+             "key": "k", "values": ["a", "b"]}]
+    write_tables(spark, root, customers=[customer(1, "acct1")], providers=[provider("p1", 1, ptype="OCP")],
+                 report_periods=periods, tag_summaries=tags,
+                 cluster_inventory=[_inv("n1", "node"), _inv("pr", "project"), _inv("pv", "pvc")])
+    got = rows(queries.cust_size_report(spark, root))
+    assert [(r["report_month"], r["tag_count"], r["node_count"]) for r in got] == [(d("2024-01-01"), 5, 1)]
+
+
+def test_cpu_distribution_counts_rows_and_inactive_is_zero(spark, root):
+    from tests.fixtures import ts
+    model = dict(tenant="acct1", name="m", source_type="OCP", created_timestamp=ts("2024-01-01 00:00:00"),
+                 updated_timestamp=None, rates="[]", markup="{}", distribution="cpu", currency="usd")
+    write_tables(spark, root, customers=[customer(1, "acct1")], users=[user("u", "x@a.example", 1)],
+                 providers=[provider("p1", 1, ptype="OCP"), provider("p2", 1, ptype="OCP")],
+                 cost_models=[dict(model, uuid="m1", provider_uuids=["p1", "p2"]),
+                              dict(model, uuid="m2", provider_uuids=[])])
+    got = rows(queries.cust_cost_model_counts_report(spark, root))[0]
+    assert (got["count_total_cost_models_cpu_distribution"], got["count_active_cost_models_cpu_distribution"],
+            got["count_inactive_cost_models_cpu_distribution"]) == (2, 2, 0)
