@@ -251,13 +251,23 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
     nodes = _inventory_nodes(t)
     day = F.col("usage_start").alias("date")
 
-    # Pod lines are reduced to one row per (tenant, node, day) before they meet
-    # the inventory: the peak of a peak is the peak, so the result is the same,
-    # and the join sees node-days instead of raw lines.  A node name shared by
-    # many clusters (``master-0``) is then a handful of rows, not a hot key.
-    node_days = pods.groupBy("tenant", "node", "usage_start").agg(
+    # One pass over the pod lines: one row per (tenant, day, cluster, node)
+    # carries the node peaks over every rate type and the cluster capacity
+    # peaks over the lines without a rate type.  Both branches below start
+    # from it, so the largest table is scanned and shuffled once for both, and
+    # the inventory joins see node-days instead of raw lines (a node name
+    # shared by many clusters, like ``master-0``, is a handful of rows, not a
+    # hot key).  A peak of peaks is the peak, so the results are unchanged.
+    untyped = F.col("cost_model_rate_type").isNull()
+    pod_nodes = pods.groupBy("tenant", "usage_start", "cluster_id", "node").agg(
         F.max("node_capacity_cpu_cores").alias("cores"),
         F.max("node_capacity_memory_gigabytes").alias("mem"),
+        F.max(F.when(untyped, F.col("cluster_capacity_cpu_core_hours"))).alias("core_hours"),
+        F.max(F.when(untyped, F.col("cluster_capacity_memory_gigabyte_hours"))).alias("mem_hours"),
+        F.max(untyped).alias("has_untyped"),
+    )
+    node_days = pod_nodes.groupBy("tenant", "node", "usage_start").agg(
+        F.max("cores").alias("cores"), F.max("mem").alias("mem")
     )
     node_hit = (node_days["tenant"] == nodes["tenant"]) & (node_days["node"] == nodes["inv_node"])
 
@@ -280,14 +290,9 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
     node_counts = node_info.groupBy("tenant", _arch("raw_arch").alias("architecture"),
                                     day).agg(*role_aggs)
 
-    # Compute: lines without a rate type, reduced per (cluster, node, day) first.
-    cluster_nodes = (
-        pods.where(F.col("cost_model_rate_type").isNull())
-        .groupBy("tenant", "usage_start", "cluster_id", "node")
-        .agg(
-            F.max("cluster_capacity_cpu_core_hours").alias("core_hours"),
-            F.max("cluster_capacity_memory_gigabyte_hours").alias("mem_hours"),
-        )
+    # Compute: nodes with lines without a rate type.
+    cluster_nodes = pod_nodes.where(F.col("has_untyped")).select(
+        "tenant", "usage_start", "cluster_id", "node", "core_hours", "mem_hours"
     )
     compute = (
         cluster_nodes.join(
