@@ -167,32 +167,41 @@ def cluster_costs_daily(t: Tables, p: RunParams) -> DataFrame:
     Raw cost is converted by the line's own currency.  Charges of rate type
     ``Infrastructure`` and ``Supplementary`` are converted by the currency of
     the cost model the line's provider is mapped to; both rate types come out
-    of one conditional aggregate.  Lines are first reduced to one row per
-    (tenant, day, provider) so the join with the model map never sees raw
-    usage lines.
+    of one conditional aggregate.  One pass over the lines reduces them to
+    partial sums per (tenant, day, line currency, provider), from which both
+    parts are derived, so the join with the model map never sees raw lines.
     """
     tenants = _staging_tenants(t, p)
     usage = scan_tenant_tables(_window(t.ocp_usage, p), _staging_tenants(t, p, distinct=False))
     keys = ["tenant", "usage_start"]
 
-    raw = convert_currency(
-        usage, t.exchange_rates, keys, "raw_currency",
-        {"total_infrastructure_raw_cost": F.col("infrastructure_raw_cost")},
-    )
-
     rate = F.col("cost_model_rate_type")
     parts = {"cpu": "cost_model_cpu_cost", "memory": "cost_model_memory_cost",
              "volume": "cost_model_volume_cost"}
     row_total = F.col(parts["cpu"]) + F.col(parts["memory"]) + F.col(parts["volume"])
-    pre = []
+    pre = [
+        F.sum("infrastructure_raw_cost").alias("raw"),
+        F.count_if(rate.isin("Infrastructure", "Supplementary")).alias("charge_lines"),
+    ]
     for prefix, rate_name in (("infra", "Infrastructure"), ("sup", "Supplementary")):
         for part, c in parts.items():
             pre.append(F.sum(F.when(rate == rate_name, F.col(c))).alias(f"{prefix}_{part}"))
         pre.append(F.sum(F.when(rate == rate_name, row_total)).alias(f"{prefix}_total"))
+    # One pass over the usage lines: partial sums per (tenant, day, line
+    # currency, provider) feed both the raw cost (keyed by the line currency)
+    # and the charges (keyed by provider, converted by its model's currency).
+    lines = usage.groupBy("tenant", "usage_start", "raw_currency", "source_uuid").agg(*pre)
+
+    raw = convert_currency(
+        lines, t.exchange_rates, keys, "raw_currency",
+        {"total_infrastructure_raw_cost": F.col("raw")},
+    )
+    # Only provider-days with charge lines take part in the charges, as if the
+    # lines had been filtered by rate type first.
     per_provider = (
-        usage.where(rate.isin("Infrastructure", "Supplementary"))
+        lines.where(F.col("charge_lines") > 0)
         .groupBy("tenant", "usage_start", "source_uuid")
-        .agg(*pre)
+        .agg(*[F.sum(c).alias(c) for c in lines.columns if c.startswith(("infra_", "sup_"))])
     )
     mapped = per_provider.join(_cost_model_currency(t), ["tenant", "source_uuid"], "inner")
     amounts = {}

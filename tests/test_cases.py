@@ -235,3 +235,19 @@ def test_cpu_distribution_counts_rows_and_inactive_is_zero(spark, root):
     got = rows(queries.cust_cost_model_counts_report(spark, root))[0]
     assert (got["count_total_cost_models_cpu_distribution"], got["count_active_cost_models_cpu_distribution"],
             got["count_inactive_cost_models_cpu_distribution"]) == (2, 2, 0)
+
+
+def test_later_days_add_rows_only_for_convertible_or_charged_lines(spark, root):
+    from tests.fixtures import ts
+    model = dict(tenant="acct1", uuid="m1", name="m", source_type="OCP", created_timestamp=ts("2024-01-01 00:00:00"),
+                 updated_timestamp=None, rates="[]", markup="{}", distribution="cpu", currency="usd",
+                 provider_uuids=["p1"])
+    unknown = _usage("2024-01-31", "n1", raw_currency="XXX", infrastructure_raw_cost=dec("5"))
+    charged = _usage("2024-01-31", "n1", rate="Infrastructure", raw_currency="XXX",
+                     cost_model_cpu_cost=dec("1"), cost_model_memory_cost=dec("2"), cost_model_volume_cost=dec("3"))
+    write_tables(spark, root, customers=[customer(1, "acct1")], cost_models=[model], ocp_usage=[unknown])
+    assert [r for r in rows(queries.cluster_costs_daily(spark, root)) if r["schema"] is None] == []
+    write_tables(spark, root, customers=[customer(1, "acct1")], cost_models=[model], ocp_usage=[unknown, charged])
+    extra = [r for r in rows(queries.cluster_costs_daily(spark, root)) if r["schema"] is None]
+    assert len(extra) == 1 and extra[0]["infra_total_cost_model"] == decimal.Decimal("6.00")
+    assert extra[0]["total_infrastructure_raw_cost"] == decimal.Decimal("0.00")
