@@ -303,15 +303,19 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
     cluster_nodes = pod_nodes.where(F.col("has_untyped")).select(
         "tenant", "usage_start", "cluster_id", "node", "core_hours", "mem_hours"
     )
+    # Each (tenant, day, cluster, node) row meets each distinct architecture of
+    # that node name once, so counting rows counts distinct nodes.
+    arch_nodes = nodes.select("tenant", "inv_node", "raw_arch").distinct()
     compute = (
         cluster_nodes.join(
-            nodes,
-            (cluster_nodes["tenant"] == nodes["tenant"]) & (cluster_nodes["node"] == nodes["inv_node"]),
+            arch_nodes,
+            (cluster_nodes["tenant"] == arch_nodes["tenant"])
+            & (cluster_nodes["node"] == arch_nodes["inv_node"]),
             "inner",
         )
         .groupBy(cluster_nodes["tenant"], "usage_start", "cluster_id", "raw_arch")
         .agg(
-            F.countDistinct("node").alias("nodes"),
+            F.count(F.lit(1)).alias("nodes"),
             F.max("core_hours").alias("core_hours"),
             F.max("mem_hours").alias("mem_hours"),
         )

@@ -193,6 +193,8 @@ class RunOutputs:
 
 
 def _publish(spark: SparkSession, spec: ReportSpec, ctx: RunContext, out: RunOutputs) -> tuple:
+    # Jobs of the run share one scheduler pool (used when FAIR scheduling is on).
+    spark.sparkContext.setLocalProperty("spark.scheduler.pool", "costlens-reports")
     day_dir = export_snapshot(spec.build(ctx), out.snapshot_root, spec.name, ctx.p.as_of)
     stored = spark.read.parquet(day_dir)
     export_csv(stored, f"{out.csv_root}/{spec.name}")
