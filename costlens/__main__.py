@@ -1,7 +1,7 @@
 """Command line: run the daily report job.
 
-    spark-submit --master yarn -m costlens --tables s3a://bucket/tables \\
-        --out s3a://bucket/reports --as-of 2024-01-30T12:00:00Z
+    spark-submit --py-files costlens.zip costlens/__main__.py \\
+        --tables s3a://bucket/tables --out s3a://bucket/reports --as-of 2024-01-30T12:00:00Z
 
 or, on one machine, ``python -m costlens --tables ... --out ...``.  Every due
 report is written under ``--out`` (CSV folders, dated snapshots, gauge
