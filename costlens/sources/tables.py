@@ -23,10 +23,17 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema, unchanged."""
+    """Read one input table with its declared schema, unchanged.
+
+    A table may be stored partitioned by one of its columns (the fact tables
+    by ``usage_start``, one folder per day): date filters then prune whole
+    folders.  Spark lists partition columns last, so the declared column
+    order is restored.
+    """
     schema = TABLES[name]
     use_utc(spark)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return df.select(*schema.fieldNames())
 
 
 def scan_tenant_tables(table: DataFrame, tenants: DataFrame) -> DataFrame:

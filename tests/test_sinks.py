@@ -96,3 +96,20 @@ def test_gauge_label_text_for_booleans_and_arrays(spark):
     out = gauge_samples(df, "m", ["setup_complete", "domain"], "production").collect()[0]
     assert dict(out["labels"]) == {"setup_complete": "true", "domain": '["x"]', "namespace": "production"}
     assert out["value"] == 3 and out["metric"] == "m"
+
+
+def test_day_partitioned_fact_table_is_pruned_and_keeps_column_order(spark, sf001, tmp_path):
+    from costlens import queries
+    from costlens.sources.tables import scan_table
+
+    root = str(tmp_path / "tables")
+    for name in ("customers", "exchange_rates", "cloud_costs"):
+        writer = spark.read.parquet(f"{sf001}/{name}.parquet").write.mode("overwrite")
+        if name == "cloud_costs":
+            writer = writer.partitionBy("usage_start")
+        writer.parquet(os.path.join(root, f"{name}.parquet"))
+    assert scan_table(spark, root, "cloud_costs").columns == scan_table(spark, sf001, "cloud_costs").columns
+    window = queries.month_window(spark, root)
+    plan = spark._jvm.PythonSQLUtils.explainString(window._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(usage_start" in plan
+    assert window.count() == queries.month_window(spark, sf001).count()
