@@ -52,3 +52,28 @@ def test_rates_broadcast_only_below_the_size_limit(spark):
 
     assert hinted(10)
     assert not hinted(currency.MAX_BROADCAST_RATES + 1)
+
+
+@pytest.mark.parametrize("name", ["cloud_costs_daily", "cluster_capacity_daily", "tenant_size_monthly",
+                                  "tag_key_counts", "cost_model_assignments"])
+def test_plan_does_not_grow_with_the_number_of_tenants(spark, name):
+    import os
+    import re
+
+    from costlens.config import RunParams
+    from costlens.plans import cost_models, key_metrics, tags, usage
+    from costlens.sources.tables import Tables
+
+    builders = {
+        "cloud_costs_daily": key_metrics.cloud_costs_daily,
+        "cluster_capacity_daily": key_metrics.cluster_capacity_daily,
+        "tenant_size_monthly": usage.tenant_size_monthly,
+        "tag_key_counts": tags.tag_key_counts,
+        "cost_model_assignments": cost_models.cost_model_assignments,
+    }
+    shapes = []
+    for sf in ("sf0.001", "sf0.01"):
+        df = builders[name](Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], sf)), RunParams())
+        tree = df._jdf.queryExecution().optimizedPlan().toString()
+        shapes.append(sorted(re.findall(r"^[:\s+-]*(\w+)", tree, re.M)))
+    assert shapes[0] == shapes[1]
