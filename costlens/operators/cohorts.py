@@ -126,3 +126,16 @@ def eligible_tenants(
         base = base.join(owners, base["id"] == owners["owner_id"], "left_semi")
     names = base.select(name.alias("tenant"))
     return names.distinct() if distinct else names
+
+
+def external_cohort(t, params: RunParams) -> DataFrame:
+    """The external customers of a run's tables (``t`` is a ``Tables``),
+    built once per run when the run shares results (``Tables.shared``)."""
+    return t.shared(("external_customers", params),
+                    lambda: external_customers(t.customers, t.users, params))
+
+
+def house_cohort(t, params: RunParams) -> DataFrame:
+    """The house customers of a run's tables, built once per run."""
+    return t.shared(("house_customers", params),
+                    lambda: house_customers(t.customers, t.users, params))

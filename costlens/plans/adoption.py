@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from costlens.config import RunParams
 from costlens.functions.columns import date_lit, ts_lit
-from costlens.operators.cohorts import external_customers, house_customers
+from costlens.operators.cohorts import external_cohort, house_cohort
 from costlens.sources.tables import Tables
 
 
 def _ext(t: Tables, p: RunParams) -> DataFrame:
-    return external_customers(t.customers, t.users, p)
+    return external_cohort(t, p)
+
+
+def _house(t: Tables, p: RunParams) -> DataFrame:
+    return house_cohort(t, p)
 
 
 def _owned(providers: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -132,12 +136,12 @@ def count_providers_by_type(t: Tables, p: RunParams) -> DataFrame:
 
 def count_internal_providers_by_type(t: Tables, p: RunParams) -> DataFrame:
     """Distinct providers of house customers per type and setup state."""
-    return _by_type(_providers_of(t, house_customers(t.customers, t.users, p)))
+    return _by_type(_providers_of(t, _house(t, p)))
 
 
 def count_internal_providers_by_account(t: Tables, p: RunParams) -> DataFrame:
     """Distinct providers of house customers per type, setup state and account."""
-    rows = _owned(t.providers, house_customers(t.customers, t.users, p))
+    rows = _owned(t.providers, _house(t, p))
     keys = ["type", "setup_complete", "c_account_id", "c_org_id"]
     return (
         rows.groupBy(*keys)

@@ -12,7 +12,7 @@ from costlens.functions.columns import (
     json_text_key,
     ts_lit,
 )
-from costlens.operators.cohorts import cohort_customers, eligible_tenants, external_customers
+from costlens.operators.cohorts import cohort_customers, eligible_tenants, external_cohort
 from costlens.sources.tables import Tables, scan_tenant_tables
 
 
@@ -47,7 +47,9 @@ def cost_model_assignments(t: Tables, p: RunParams) -> DataFrame:
 def cust_cost_model_report(t: Tables, p: RunParams, assignments: DataFrame | None = None) -> DataFrame:
     """Cost-model assignments of external customers, with account and organisation."""
     rows = assignments if assignments is not None else cost_model_assignments(t, p)
-    ext = external_customers(t.customers, t.users, p).select("account_id", "org_id", "schema_name")
+    ext = external_cohort(t, p).select(
+        "account_id", "org_id", "schema_name"
+    )
     return rows.join(ext, rows["customer"] == ext["schema_name"], "inner").select(
         "account_id", "cost_model_id", "source_type", "created_timestamp",
         "updated_timestamp", "provider_id", "cluster_id", "org_id",

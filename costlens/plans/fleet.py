@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens.config import RunParams
 from costlens.functions.columns import canonical_json, ts_lit, unknown_if_null
-from costlens.operators.cohorts import external_customers
+from costlens.operators.cohorts import external_cohort
 from costlens.operators.latest import latest_per_key, newest_by_time
 from costlens.sources.tables import Tables
 
@@ -99,7 +99,7 @@ def cust_providers(t: Tables, p: RunParams) -> DataFrame:
     """External providers that have a source, one row per linking source, with
     their newest manifest by creation time (NULL newest, ties to the higher id)
     and whether it completed within the freshness period."""
-    ext = external_customers(t.customers, t.users, p).select(
+    ext = external_cohort(t, p).select(
         F.col("id").alias("c_id"), F.col("account_id").alias("c_account_id"),
         F.col("org_id").alias("c_org_id"),
     )

@@ -48,12 +48,15 @@ class RunContext:
         self.p = params
         self.history_path = history_path
         self.staging = key_metrics.KeyMetricsStaging(tables, params)
+        # Cohorts read by many reports are computed once per run.
+        tables.keep_shared = True
 
     def history(self) -> DataFrame:
         return read_history(self.t.spark, self.history_path)
 
     def release(self) -> None:
         self.staging.release()
+        self.t.release_shared()
 
 
 def _plain(fn):

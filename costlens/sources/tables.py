@@ -7,6 +7,7 @@ column pruning and date predicates into the Parquet scan.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,31 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # When set, results built through :meth:`shared` are persisted, so a
+        # run that reads one cohort from many reports computes it once.
+        self.keep_shared = False
+        self._shared: dict = {}
+        self._lock = threading.Lock()
         use_utc(spark)
 
     def table(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.root, name)
 
+    def shared(self, key, build) -> DataFrame:
+        """The DataFrame ``build()`` returns, built once per key."""
+        with self._lock:
+            if key not in self._shared:
+                df = build()
+                self._shared[key] = df.persist() if self.keep_shared else df
+            return self._shared[key]
+
+    def release_shared(self) -> None:
+        with self._lock:
+            for df in self._shared.values():
+                if self.keep_shared:
+                    df.unpersist()
+            self._shared.clear()
+
     # Shared tables -------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:
