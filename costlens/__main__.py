@@ -31,7 +31,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--parallelism", type=int, default=4, help="reports published at a time")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName("costlens-daily")
+    # Reports are published from several threads; FAIR scheduling shares the
+    # executors between their jobs (takes effect for a new session only).
+    builder = SparkSession.builder.appName("costlens-daily").config("spark.scheduler.mode", "FAIR")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
