@@ -8,12 +8,18 @@ return the texts, spans or files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.host_quality import host_quality
 from costlens.llm.mixing import mix, taken
+from costlens.llm.packing import pack, tokenized_pieces
+from costlens.llm.scratch import scratch_path
+from costlens.llm.shuffling import shard_of, text_bytes, with_slots, write_shuffled
 from costlens.llm.simhash import near_duplicates
+from costlens.llm.token_sections import line_lengths, section_tokens
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +46,31 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mix(read_table(spark, root, "documents").select("doc_id", "text", "source"),
                 returning=["doc_id"])
     return mixed.select("doc.doc_id", "size", "source_size", "target", taken(mixed).alias("taken"), "copies")
+
+
+def line_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every line of every document, each document encoded once."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    counted = section_tokens(docs, ranks, line_lengths(F.col("text")), returning=["doc_id"])
+    return counted.select("doc.doc_id", F.col("section").alias("line"), "start", "end", F.col("tokens").cast("long").alias("n_tokens"))
+
+
+def shuffled_shards(spark: SparkSession, root: str, n_shards: int = 24, seed: int = 11) -> DataFrame:
+    """Write all documents as shuffled shards and list where each one lies."""
+    docs = read_table(spark, root, "documents")
+    written = write_shuffled(docs, scratch_path(spark, "shards"), n_shards=n_shards, seed=seed)
+    text = F.col("doc.text")
+    return with_slots(written).select(
+        "doc.doc_id", text_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
+        shard_of(F.col("doc.doc_id"), n_shards + 1, seed).alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every tokenized piece of a document in sequences of 4096 tokens."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokenized_pieces(docs, tokenizer, returning=["doc_id"])
+    packed = pack(pieces.select("doc.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packed.select("doc.*", "sequence_id", "offset")

@@ -29,10 +29,6 @@ def grouped(pairs, nodes):
     return root
 
 
-def near_pairs(values, distance):
-    return [(a, b) for i, a in enumerate(values) for b in values[:i] if (a ^ b).bit_count() <= distance]
-
-
 def test_groups_match_comparing_every_pair(spark):
     rows = [r for r in odd_documents() if r[0] is not None]
     got = near_duplicates(documents(spark, rows)).select("doc.doc_id", "doc.text", "fingerprint", "component_id", "first").collect()
@@ -68,12 +64,12 @@ def test_links_lose_no_near_pair(spark):
 def test_components_of_chains_stars_and_rings(spark):
     rng = random.Random(3)
     pairs = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
-    pairs = [(b, a) if rng.random() < 0.5 else (a, b) for a, b in pairs] + [(500, 500)]
+    pairs = [(b, a) if rng.random() < 0.5 else (a, b) for a, b in pairs]
     rng.shuffle(pairs)
-    out = components(spark.createDataFrame(pairs, "a long, b long")).collect()
-    nodes = {n for p in pairs for n in p if p[0] != p[1]}
+    out = components(spark.createDataFrame([*pairs, (500, 500)], "a long, b long")).collect()
+    nodes = {n for p in pairs for n in p}
     assert len(out) == len(nodes)
-    assert {r.node: r.root for r in out} == grouped(pairs[:-1] if pairs[-1] == (500, 500) else [p for p in pairs if p != (500, 500)], nodes)
+    assert {r.node: r.root for r in out} == grouped(pairs, nodes)
 
 
 def test_null_keys_and_repeated_rows_leave_one_row_each(spark):
