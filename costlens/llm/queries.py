@@ -13,9 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.llm.disclosure import sanitise
 from costlens.llm.host_quality import host_quality
 from costlens.llm.mixing import mix, taken
 from costlens.llm.packing import pack, tokenized_pieces
+from costlens.llm.personal_spans import KINDS, span_list
 from costlens.llm.scratch import scratch_path
 from costlens.llm.shuffling import shard_of, text_bytes, with_slots, write_shuffled
 from costlens.llm.simhash import near_duplicates
@@ -74,3 +76,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = tokenized_pieces(docs, tokenizer, returning=["doc_id"])
     packed = pack(pieces.select("doc.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return packed.select("doc.*", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, and terms that would give it away."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = sanitise(docs, returning=["doc_id"])
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc.doc_id", *[count(k) for k in KINDS], F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
