@@ -18,10 +18,12 @@ from costlens.llm.host_quality import host_quality
 from costlens.llm.mixing import mix, taken
 from costlens.llm.packing import pack, tokenized_pieces
 from costlens.llm.personal_spans import KINDS, span_list
-from costlens.llm.scratch import scratch_path
+from costlens.llm.scratch import scratch_path, stored
 from costlens.llm.shuffling import shard_of, text_bytes, with_slots, write_shuffled
 from costlens.llm.simhash import near_duplicates
 from costlens.llm.token_sections import line_lengths, section_tokens
+from costlens.llm.vector_search import nearest_vectors
+from costlens.llm.warc import index_entries, read_warc, write_index, write_warc
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +87,19 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc.doc_id", *[count(k) for k in KINDS], F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, index the archives, and list every capture found through the index."""
+    archive, index = scratch_path(spark, "warc"), scratch_path(spark, "warc-index")
+    write_warc(read_table(spark, root, "pages"), archive)
+    captures = stored(read_warc(spark, archive), "captures")
+    write_index(captures, index)
+    entries = index_entries(spark, index).select("url_key", F.col("file").alias("in_file"), F.col("offset").alias("at"))
+    found = entries.join(captures, (F.col("in_file") == F.col("file")) & (F.col("at") == F.col("offset")))
+    return found.select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to", "url_key")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings of largest inner product for every twentieth one."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
