@@ -57,23 +57,32 @@ def disclosing_terms(docs: DataFrame, text: str = "text", limits: Disclosure = D
     entities = mentions.groupBy("entity").agg(F.count_distinct("text_key").alias("entity_texts")).filter(
         F.col("entity_texts") >= limits.min_texts)
     pairs = mentions.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= limits.min_texts)
-    pairs = stored(pairs.join(entities, "entity"), "entity-pairs")
+    # Texts that mention an entity near the term are a lower bound of the texts
+    # that use it: enough to rule out most terms before reading the corpus again.
+    near = mentions.groupBy(F.col("term").alias("met")).agg(F.count_distinct("text_key").alias("term_texts"))
+    n_texts = max(texts.count(), 2)
+    hopeful = pairs.join(entities, "entity").join(near, F.col("term") == F.col("met")).filter(
+        _share_told(n_texts) >= limits.generalise_at)
+    pairs = stored(hopeful.select("entity", "term", "both", "entity_texts"), "entity-pairs")
     wanted = stored(pairs.select(F.col("term").alias("wanted")).distinct(), "wanted-terms")
     uses = (texts.select(_text_key(F.col("text")).alias("text_key"), F.explode(terms(F.col("text"))).alias("term"))
             .join(wanted, F.col("term") == F.col("wanted"), "left_semi").distinct())
     uses = stored(uses, "term-uses")
-    n_texts = max(texts.count(), 2)
     spread = uses.groupBy(F.col("term").alias("used")).agg(F.count(F.lit(1)).alias("term_texts"))
-    rare = -F.log(F.least(F.col("entity_texts") / n_texts, F.lit(0.5)))
-    share = 1 + F.log(F.least(F.col("both") / F.col("term_texts"), F.lit(1.0))) / rare
     told = stored(pairs.join(spread, F.col("term") == F.col("used")).groupBy(F.col("term").alias("told"))
-                  .agg(F.max(share).alias("share")).filter(F.col("share") >= limits.generalise_at), "disclosing-terms")
+                  .agg(F.max(_share_told(n_texts)).alias("share")).filter(F.col("share") >= limits.generalise_at), "disclosing-terms")
     gone = F.col("share") >= limits.remove_at
     return uses.join(told, F.col("term") == F.col("told")).groupBy("text_key").agg(
         F.collect_set(F.when(gone, F.col("term"))).alias("removed"),
         F.collect_set(F.when(~gone, F.col("term"))).alias("generalised"))
 
 
+def _share_told(n_texts: int) -> Column:
+    """Mutual information of term and entity over the entity's information."""
+    rare = -F.log(F.least(F.col("entity_texts") / n_texts, F.lit(0.5)))
+    return 1 + F.log(F.least(F.col("both") / F.col("term_texts"), F.lit(1.0))) / rare
+
+
 def _around(text: Column, span: Column, reach: int) -> list[Column]:
     """What stands before and after a span, without the words cut at the far ends."""
     start = F.greatest(span["start"] - reach, F.lit(0))
