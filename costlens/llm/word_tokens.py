@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from tokenizers import Tokenizer
 # A letter or digit and the ASCII punctuation after it are tokenized apart.
 _JOINT = "([A-Za-z0-9À-ÖØ-öø-ɏ])([!-&(-/:-@\\[-`{-~])"
 _KNOWN_WORDS = 400_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_WORDS_AT_ONCE = 500
 
 
 class WordTokenizer:
@@ -25,10 +27,16 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
         ids = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
         self._by_word = ids("Cat12, dog's\n <x") == [i for w in ("cat12", ",", "dog's", "<", "x") for i in ids(w)]
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text."""
@@ -53,9 +61,7 @@ class WordTokenizer:
         distinct = [w.lower() if w.isascii() else w for w in coded.dictionary.to_pylist()]
         if len(self._known) > _KNOWN_WORDS:
             self._known.clear()
-        new = list({w for w in distinct if w not in self._known})
-        for word, code in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(code.ids, np.uint32).tobytes()
+        self._learn({w for w in distinct if w not in self._known})
         found = [self._known[w] for w in distinct]
         table = np.frombuffer(b"".join(found), np.uint32)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -65,3 +71,22 @@ class WordTokenizer:
         upto = np.concatenate(([0], np.cumsum(n)))
         ids = table[np.repeat(starts[at] - upto[:-1], n) + np.arange(upto[-1])]
         return ids, np.diff(upto[words.offsets.to_numpy() - words.offsets[0].as_py()])
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words, those of letters alone many at a time: each ends in
+        one token that can only end a word."""
+        plain = sorted(w for w in words if w.isalpha())
+        single = [w for w in words if not w.isalpha()]
+        for at in range(0, len(plain), _WORDS_AT_ONCE):
+            some = plain[at:at + _WORDS_AT_ONCE]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                data, cuts = ids.tobytes(), (np.concatenate(([0], ends)) * 4).tolist()
+                self._known.update(zip(some, (data[a:b] for a, b in itertools.pairwise(cuts))))
+            else:
+                single += some
+        for at in range(0, len(single), _WORDS_AT_ONCE):
+            some = single[at:at + _WORDS_AT_ONCE]
+            for word, code in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._known[word] = np.array(code.ids, np.uint32).tobytes()
