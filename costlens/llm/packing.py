@@ -12,15 +12,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costlens.llm.rows import doc_struct
 from costlens.llm.scratch import stored
-from costlens.llm.word_tokens import WordTokenizer
+from costlens.llm.word_tokens import WordTokenizer, slices
 
 ITEMS_PER_PARTITION = 1 << 16
-PIECES = "array<struct<start: bigint, length: bigint, ids: binary>>"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,40 +93,38 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = 4096, slack:
     return rows.join(placed, F.col("row") == F.col("placed_row")).select("doc", "sequence_id", "offset")
 
 
-def token_pieces(text: Column, tokenizer: str, capacity: int, end_id: int) -> Column:
-    """A text's ids, closed by ``end_id``, cut into pieces of at most ``capacity``.
-
-    ``ids`` holds little-endian unsigned 32-bit numbers.
-    """
-
-    def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordTokenizer(tokenizer)
-        for texts in columns:
-            ids, counts = encoder.encode(texts)
-            ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, end_id).astype("<u4")
-            counts = counts + 1
-            begins = np.cumsum(counts) - counts
-            cuts = -(-counts // capacity)
-            upto = np.concatenate(([0], np.cumsum(cuts)))
-            start = (np.arange(upto[-1]) - np.repeat(upto[:-1], cuts)) * capacity
-            length = np.minimum(np.repeat(counts, cuts) - start, capacity)
-            offset = np.append(np.repeat(begins, cuts) + start, len(ids)) * 4
-            data = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offset), pa.py_buffer(ids)])
-            pieces = pa.StructArray.from_arrays(
-                [pa.array(start), pa.array(length), data.cast(pa.binary())], ["start", "length", "ids"])
-            yield pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pieces)
-
-    return F.arrow_udf(batches, PIECES)(text)
+def _cut(ids: np.ndarray, counts: np.ndarray, capacity: int, end_id: int) -> tuple[np.ndarray, list[pa.Array]]:
+    """Close each text's ids with ``end_id`` and cut them: the text's index of
+    every piece, and the columns piece, start, length and ids."""
+    ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
+    counts = counts + 1
+    cuts = -(-counts // capacity)
+    own = np.repeat(np.arange(len(counts)), cuts)
+    piece = np.arange(len(own)) - (np.cumsum(cuts) - cuts)[own]
+    start = piece * capacity
+    length = np.minimum(counts[own] - start, capacity)
+    ends = np.concatenate(([0], np.cumsum(length))).astype(np.int32) * 4
+    data = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+    return own, [pa.array(piece, pa.int32()), pa.array(start), pa.array(length), data]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = 4096, end_id: int = 1,
                      returning: Sequence[str] | None = None) -> DataFrame:
-    """Every document's token ids in pieces of at most ``capacity``.
+    """Every document's token ids, closed by ``end_id``, in pieces of at most ``capacity``.
 
     Returns ``doc`` (the input row), ``piece`` (from 0), ``start``, ``length``
-    and ``ids``.  Only documents longer than ``capacity`` are cut.  A null or
-    empty text is the end id alone.
+    and ``ids`` (little-endian unsigned 32-bit numbers).  Only documents longer
+    than ``capacity`` are cut.  A null or empty text is the end id alone.
     """
-    rows = docs.select(doc_struct(docs, returning), token_pieces(F.col(text), tokenizer, capacity, end_id).alias("pieces"))
-    return rows.select("doc", F.posexplode("pieces").alias("piece", "p")).select("doc", "piece", "p.start", "p.length", "p.ids")
+    rows = docs.select(doc_struct(docs, returning), F.col(text).alias("text"))
+    schema = T.StructType([rows.schema["doc"], T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
+                           T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordTokenizer(tokenizer)
+        for batch in batches:
+            for part in slices(batch, batch["text"]):
+                own, columns = _cut(*encoder.encode(part["text"]), capacity, end_id)
+                yield pa.RecordBatch.from_arrays([part["doc"].take(pa.array(own)), *columns], schema.names)
+
+    return rows.mapInArrow(pieces, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,14 @@ _SLICE_BYTES = 4 << 20
 _WORDS_AT_ONCE = 500
 
 
+def slices(rows: pa.RecordBatch | pa.Array, texts: pa.Array) -> Iterator:
+    """``rows`` in runs whose ``texts`` hold a few megabytes, or one text if longer."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // _SLICE_BYTES
+    cuts = np.flatnonzero(np.diff(sizes, prepend=-1))
+    for a, b in itertools.pairwise([*cuts.tolist(), len(texts)]):
+        yield rows.slice(a, b - a)
+
+
 class WordTokenizer:
     """Encodes many texts, each distinct word once.
 
@@ -42,8 +51,7 @@ class WordTokenizer:
         """All ids in a row, and how many belong to each text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False) if self._by_word else np.ones(len(texts), bool)
-        ends = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
-        cuts = np.flatnonzero(np.diff(ends, prepend=-1) + np.diff(whole, prepend=~whole[:1]))
+        cuts = np.flatnonzero(np.diff(whole, prepend=~whole[:1]))
         parts = [self._whole(texts[a:b]) if whole[a] else self._words(texts[a:b])
                  for a, b in itertools.pairwise([*cuts.tolist(), len(texts)])]
         if not parts:
