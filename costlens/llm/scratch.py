@@ -31,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a written table."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
