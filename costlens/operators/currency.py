@@ -10,23 +10,13 @@ from pyspark.sql import functions as F
 from costlens.functions.columns import to_money
 
 
-# Largest rates table that is broadcast to every task.  The table has one row
-# per currency, and there are fewer than 200 currency codes in use.
-MAX_BROADCAST_RATES = 10_000
-
-
 def rate_lookup(rates: DataFrame) -> DataFrame:
-    """(currency_key, exchange_rate), broadcast to every task when small.
+    """(_currency_key, _rate) by currency code as stored.
 
-    The row count is checked first (a Parquet count reads only file footers);
-    a table above :data:`MAX_BROADCAST_RATES` rows is left to the planner,
-    which then shuffles it like any other join side.
+    Codes are stored in lower case; a second spelling of a code must not give
+    an amount twice.  The planner broadcasts the table by its size.
     """
-    lookup = rates.select(
-        F.lower("currency_type").alias("_currency_key"),
-        F.col("exchange_rate").alias("_rate"),
-    )
-    return F.broadcast(lookup) if rates.count() <= MAX_BROADCAST_RATES else lookup
+    return rates.select(F.col("currency_type").alias("_currency_key"), F.col("exchange_rate").alias("_rate"))
 
 
 def convert_currency(

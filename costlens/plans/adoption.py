@@ -61,13 +61,17 @@ def count_filtered_users_by_account(t: Tables, p: RunParams) -> DataFrame:
 def count_filtered_users_by_domain(t: Tables, p: RunParams) -> DataFrame:
     """Distinct usernames credited to each external domain: every user of a
     customer counts for each of the customer's domains."""
-    return (
-        _ext_users(t, p)
-        .select("username", F.explode("domain").alias("domain"))
-        .groupBy("domain")
-        .agg(F.countDistinct("username").alias("count"))
-        .select("count", "domain")
-    )
+    users = _ext_users(t, p).select("id", "username", "domain")
+    # Only usernames of several customers can meet in a domain and need telling
+    # apart there; the others are counted per customer first.
+    spread = users.groupBy("username").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    single = spread.where("first_id = last_id").groupBy("first_id").agg(F.count("username").alias("count"))
+    own = _ext(t, p).join(single, F.col("id") == F.col("first_id")).select("count", F.explode("domain").alias("domain"))
+    several = spread.where("first_id < last_id").select(F.col("username").alias("shared"))
+    shared = users.join(several, F.col("username") == F.col("shared"), "left_semi").select(
+        "username", F.explode("domain").alias("domain"))
+    shared = shared.groupBy("domain").agg(F.countDistinct("username").alias("count")).select("count", "domain")
+    return own.unionByName(shared).groupBy("domain").agg(F.sum("count").alias("count")).select("count", "domain")
 
 
 def count_filtered_accounts(t: Tables, p: RunParams) -> DataFrame:

@@ -88,10 +88,11 @@ def count_community_clusters(t: Tables, p: RunParams) -> DataFrame:
 def count_errored_clusters(t: Tables, p: RunParams) -> DataFrame:
     """Clusters whose latest upload reports operator errors (an empty error
     object counts).  Errors are compared as JSON values, so texts differing
-    only in key order or spacing are one group; the account is not relabelled."""
+    only in key order or spacing are one group, and text that is not JSON counts
+    as it stands; the account is not relabelled."""
     return latest_upload_counts(
         t, "operator_errors", lambda f: f.isNotNull(),
-        flag_value=canonical_json("operator_errors"), relabel_account=False,
+        flag_value=F.coalesce(canonical_json("operator_errors"), "operator_errors"), relabel_account=False,
     )
 
 

@@ -157,7 +157,7 @@ def _cost_model_currency(t: Tables) -> DataFrame:
         ["tenant", "uuid"]
     )
     return models.select(
-        "tenant", "currency", F.explode("provider_uuids").alias("source_uuid")
+        "tenant", "currency", F.explode(F.array_distinct("provider_uuids")).alias("source_uuid")
     )
 
 

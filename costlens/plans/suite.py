@@ -252,6 +252,7 @@ def run_report_suite(
 def fleet_gauges(t: Tables, p: RunParams) -> DataFrame:
     """All gauge samples of a run, as one DataFrame (not written)."""
     ctx = RunContext(t, p)
+    t.keep_shared = False  # the result is lazy: nobody could release what it reads
     parts = [
         report_gauges(t.spark, spec, spec.build(ctx), p)
         for spec in due_reports(p) if spec.gauge is not None

@@ -10,6 +10,7 @@ shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,9 +195,10 @@ def upsert_history(spark: SparkSession, root: str) -> DataFrame:
 # ---- run and publication ----------------------------------------------------
 def run_report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Compute and publish every report due on the run date.  Outputs go to
-    one folder per session, so running it again replaces that day's outputs."""
+    one folder per session and input, so running it again replaces that day's
+    outputs and another input's history stays apart."""
     t, p = _ctx(spark, root)
-    out = suite.RunOutputs(stable_folder(spark, "report_suite"))
+    out = suite.RunOutputs(stable_folder(spark, f"report_suite/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"))
     return suite.run_report_suite(t, p, out)
 
 

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 
+# Text survives a round trip: outer white space is kept, quotes are doubled
+# (a backslash is an ordinary character), and values may hold line breaks.
+_EXACT_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     """CSV has no nested types: arrays, maps and structs become JSON text."""
     cols = []
@@ -31,12 +36,12 @@ def export_csv(df: DataFrame, path: str) -> None:
     folder at ``path`` is replaced, so a rerun for the same day overwrites.
     """
     ready = _csv_ready(df)
-    ready.write.mode("overwrite").option("header", True).csv(path)
+    ready.write.mode("overwrite").options(**_EXACT_TEXT).csv(path)
     spark = df.sparkSession
     if not _has_header(spark, path):
         # An empty result produced no part file; write a header-only file.
         header_only = spark.createDataFrame([], ready.schema).coalesce(1)
-        header_only.write.mode("overwrite").option("header", True).csv(path)
+        header_only.write.mode("overwrite").options(**_EXACT_TEXT).csv(path)
 
 
 def _has_header(spark: SparkSession, path: str) -> bool:
@@ -57,14 +62,14 @@ _NULL_MARKER = "\u0001"
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV folder back with every column as text; '' stays ''."""
-    return (spark.read.option("header", True).option("inferSchema", False)
+    return (spark.read.options(**_EXACT_TEXT, multiLine=True, inferSchema=False)
             .option("nullValue", _NULL_MARKER).csv(path))
 
 
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
     """Re-read a CSV report inferring column types from its text and store it
     as Parquet.  Returns the stored rows."""
-    typed = spark.read.option("header", True).option("inferSchema", True).csv(csv_path)
+    typed = spark.read.options(**_EXACT_TEXT, multiLine=True, inferSchema=True).csv(csv_path)
     typed.write.mode("overwrite").parquet(parquet_path)
     return spark.read.parquet(parquet_path)
 

@@ -251,3 +251,62 @@ def test_later_days_add_rows_only_for_convertible_or_charged_lines(spark, root):
     extra = [r for r in rows(queries.cluster_costs_daily(spark, root)) if r["schema"] is None]
     assert len(extra) == 1 and extra[0]["infra_total_cost_model"] == decimal.Decimal("6.00")
     assert extra[0]["total_infrastructure_raw_cost"] == decimal.Decimal("0.00")
+    # A provider listed twice in a model is still charged once.
+    write_tables(spark, root, customers=[customer(1, "acct1")], cost_models=[model | {"provider_uuids": ["p1", "p1"]}],
+                 ocp_usage=[charged])
+    extra = [r for r in rows(queries.cluster_costs_daily(spark, root)) if r["schema"] is None]
+    assert extra[0]["infra_total_cost_model"] == decimal.Decimal("6.00")
+
+
+def test_a_currency_stored_in_two_spellings_counts_once(spark, root):
+    line = {"tenant": "acct1", "cloud": "AWS", "source_uuid": "s", "usage_start": d("2024-01-02"), "currency": "USD",
+            "cost": dec("10"), "amortized_cost": None, "credit_amount": None}
+    write_tables(spark, root, customers=[customer(1, "acct1")], cloud_costs=[line], exchange_rates=[
+        {"currency_type": "usd", "exchange_rate": dec("1")}, {"currency_type": "USD", "exchange_rate": dec("1")}])
+    day = [r for r in rows(queries.cloud_costs_daily(spark, root)) if r["date"] == d("2024-01-02")][0]
+    assert day["aws_unblended_cost"] == decimal.Decimal("10.00")
+
+
+def test_capacity_by_role_inventory_storage_and_later_days(spark, root):
+    storage = dict(source="Storage", pvc="claim1", cores=None, core_hours=None,
+                   volume_request_storage_gigabyte_months=dec("1"), persistentvolumeclaim_capacity_gigabyte_months=dec("2"))
+    write_tables(spark, root, customers=[customer(1, "acct1")],
+                 ocp_usage=[_usage("2024-01-10", "n1"), _usage("2024-01-10", "m1"), _usage("2024-01-10", "unlisted"),
+                            _usage("2024-01-11", None, **storage), _usage("2024-01-31", "n1")],
+                 cluster_inventory=[_inv("n1", "node", arch="amd64"), _inv("m1", "node", arch="amd64", role="master")])
+    staged = rows(queries.cluster_capacity_daily(spark, root))
+    storage_day = [r for r in staged if r["date"] == d("2024-01-11")]
+    assert [(r["architecture"], r["volume_request_gb"]) for r in storage_day] == [(None, decimal.Decimal("31.00"))]
+    assert any(r["date"] is None for r in staged)  # the day after the run date
+    totals = {r["date"]: r for r in rows(queries.fleet_totals_daily(spark, root))}
+    assert totals[d("2024-01-10")]["total_cluster_count"] == 1
+    assert totals[d("2024-01-11")]["total_pvc_count"] == 1
+    assert None not in totals
+
+
+def test_a_username_under_two_customers_of_a_domain_counts_once(spark, root):
+    write_tables(spark, root, customers=[customer(1, "acct1"), customer(2, "acct2", org="O2")],
+                 users=[user("both", "x@a.example", 1), user("both", "x@a.example", 2), user("one", "y@a.example", 1),
+                        user("two", "z@b.example", 2)])
+    got = {r["domain"]: r["count"] for r in rows(queries.count_filtered_users_by_domain(spark, root))}
+    assert got == {"a.example": 3, "b.example": 2}
+
+
+def test_yesterday_starts_at_utc_midnight_wherever_the_run_is(spark, root):
+    import datetime as dt
+
+    from costlens.config import RunParams
+    from costlens.plans.health import count_incomplete_manifests
+    from costlens.sources.tables import Tables
+
+    write_tables(spark, root, customers=[customer(1, "acct1")], providers=[provider("p1", 1)],
+                 manifests=[manifest(1, "p1", "2024-01-29 00:30:00", files=("2024-01-29 01:00:00", None))])
+    west = RunParams(as_of=dt.datetime(2024, 1, 30, 1, tzinfo=dt.timezone(dt.timedelta(hours=-11))))
+    assert count_incomplete_manifests(Tables(spark, root), west).count() == 1
+
+
+def test_errors_that_are_not_json_keep_their_cluster(spark, root):
+    write_tables(spark, root, customers=[customer(1, "acct1")], providers=[provider("p1", 1, ptype="OCP")],
+                 manifests=[manifest(1, "p1", "2024-01-30 08:00:00", cluster_id="c1", operator_errors="not {json")])
+    got = rows(queries.count_errored_clusters(spark, root))
+    assert len(got) == 1 and "not {json" in map(str, got[0].values())

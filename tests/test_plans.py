@@ -41,17 +41,15 @@ def test_window_is_pushed_into_the_scan(spark, sf001):
     assert "LessThan(usage_start,2024-02-01)" in plan
 
 
-def test_rates_broadcast_only_below_the_size_limit(spark):
-    from costlens.operators import currency
-
-    def hinted(n):
-        rates = spark.range(n).selectExpr("concat('c', id) AS currency_type",
-                                          "CAST(1 AS DECIMAL(12,6)) AS exchange_rate")
-        plan = currency.rate_lookup(rates)._jdf.queryExecution().analyzed().toString()
-        return "broadcast" in plan.lower()
+def test_building_a_cost_query_runs_no_job_for_the_rates(spark, sf001):
+    from costlens.config import RunParams
+    from costlens.plans.cost_breakdown import provider_cost_monthly
+    from costlens.sources.tables import Tables
 
-    assert hinted(10)
-    assert not hinted(currency.MAX_BROADCAST_RATES + 1)
+    spark.sparkContext.setJobGroup("building", "building a plan")
+    provider_cost_monthly(Tables(spark, sf001), RunParams())
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 @pytest.mark.parametrize("name", ["cloud_costs_daily", "cluster_capacity_daily", "tenant_size_monthly",

@@ -33,6 +33,14 @@ def test_csv_arrays_as_json_and_empty_strings_survive(spark, tmp_path):
     assert back[0]["org_id"] == ""
 
 
+def test_csv_keeps_any_text(spark, tmp_path):
+    texts = ["  lead", "trail  ", "two\nlines", "win\r\nlines", 'a "quoted" word', "back\\slash", 'end\\"', "a,b", "", None, " "]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "id string, name string")
+    files.export_csv(df, str(tmp_path / "out"))
+    back = {int(r["id"]): r["name"] for r in files.read_csv_text(spark, str(tmp_path / "out")).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
+
+
 def test_csv_to_parquet_infers_types(spark, tmp_path):
     df = spark.createDataFrame([("AWS", True, 3), ("OCP", None, 2)], "type string, setup_complete boolean, count bigint")
     files.export_csv(df, str(tmp_path / "csv"))
