@@ -54,6 +54,7 @@ class Space:
             np.add.at(sums, own, points)
             n = np.bincount(own, minlength=len(sums))[:, None]
             self.centroids = np.where(n > 0, sums / np.maximum(n, 1), self.centroids)
+        self.home = self.nearest(points, 1)[:, 0]
 
     def rotate(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest ** 2 - (vectors ** 2).sum(1), 0))
@@ -75,10 +76,22 @@ class Space:
         near[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
         k = min(k, near.shape[1])
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        home = self.nearest(self.rotate(self.sample), 1)[:, 0]
         far = (self.centroids ** 2).sum(1) - 2 * self.rotate(asked, query=True) @ self.centroids.T
         place = np.argsort(np.argsort(far, axis=1), axis=1)
-        return 1 + int(np.quantile(np.take_along_axis(place, home[best], axis=1), recall, method="higher"))
+        return 1 + int(np.quantile(np.take_along_axis(place, self.home[best], axis=1), recall, method="higher"))
+
+    def plan(self, asked: np.ndarray, probes: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lists to look at, and a squared distance within which they surely
+        hold more than ``k`` vectors."""
+        lists = self.nearest(self.rotate(asked, query=True), probes)
+        looked = np.zeros((len(asked), len(self.centroids)), bool)
+        np.put_along_axis(looked, lists, True, axis=1)
+        known = np.where(looked[:, self.home], asked @ self.sample.T, -np.inf)
+        # Half as many again make up for the query itself and for vectors the scan gives up wrongly.
+        at = known.shape[1] - (k + k // 2 + 2)
+        last = np.partition(known, at, axis=1)[:, at] if at >= 0 else np.full(len(asked), -np.inf)
+        scale = (asked ** 2).sum(1) + self.longest ** 2
+        return lists, scale * (1 + 1e-9) - 2 * last  # with room for rounding, as near equal vectors cancel out
 
 
 def scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -153,17 +166,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, key: str = "vec_id", v
             yield pa.array(space.nearest(space.rotate(matrix(batch)), 1)[:, 0], pa.int32())
 
     def plans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """Lists to look at, and a distance that k others surely beat or meet."""
         for batch in batches:
             asked = matrix(batch)
-            lists = space.nearest(space.rotate(asked, query=True), probes)
-            known = np.sort(asked @ space.sample.T, axis=1)[:, ::-1]
-            enough = known.shape[1] > k  # the query itself may be in the sample
-            kth = known[:, k] if enough else np.full(len(asked), -np.inf)
-            scale = (asked ** 2).sum(1) + space.longest ** 2
-            bound = scale * (1 + 1e-9) - 2 * kth  # room for rounding, as near equal vectors cancel out
+            parts = [space.plan(asked[at:at + 256], probes, k) for at in range(0, len(asked), 256)]
+            lists = [own for part in parts for own in part[0].tolist()]
+            bounds = np.concatenate([part[1] for part in parts]) if parts else np.empty(0)
             yield pa.StructArray.from_arrays(
-                [pa.array(lists.tolist(), pa.list_(pa.int32())), pa.array(bound, pa.float64())], ["lists", "bound"])
+                [pa.array(lists, pa.list_(pa.int32())), pa.array(bounds, pa.float64())], ["lists", "bound"])
 
     listed = stored(rows.withColumn("list", F.arrow_udf(homes, "int")("vector")), "vector-lists")
     sizes = listed.groupBy("list").agg(F.count(F.lit(1)).alias("n"))

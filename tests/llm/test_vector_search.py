@@ -43,6 +43,7 @@ def test_recall_and_scores(spark):
     hits = sum(len({i for i, _ in got[q]} & {i for i, _ in near}) for q, near in expected.items())
     assert hits >= 0.9 * sum(map(len, expected.values()))
     for q, near in got.items():
+        assert len(near) == 20
         assert all(s == pytest.approx(float(np.dot(vectors[q].astype(float), vectors[i].astype(float)))) for i, s in near)
         assert near == sorted(near, key=lambda x: (-x[1], x[0]))
 
