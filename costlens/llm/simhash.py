@@ -79,7 +79,8 @@ def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     probes = (fingerprints.select("fp", half.alias("h")).select("fp", "h.side", "h.part", flip.alias("mask"))
               .select("fp", "side", F.col("part").bitwiseXOR(F.col("mask")).alias("near")))
     other = probes.toDF("other", "other_side", "other_near")
-    paired = probes.join(
+    # The planner takes the balls for as small as the fingerprints they came from: no broadcast.
+    paired = probes.hint("merge").join(
         other,
         (F.col("near") == F.col("other_near")) & (F.col("side") == F.col("other_side")) & (F.col("fp") != F.col("other"))
         & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= max_distance),
