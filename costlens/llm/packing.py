@@ -90,7 +90,8 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = 4096, slack:
         if parts == 1 or n > 0.98 * before:
             break
     placed = places.toDF("placed_row", "sequence_id", "offset")
-    return rows.join(placed, F.col("row") == F.col("placed_row")).select("doc", "sequence_id", "offset")
+    # Three numbers a piece are hashed, so the rows with the token ids are never sorted or spilled.
+    return rows.join(placed.hint("shuffle_hash"), F.col("row") == F.col("placed_row")).select("doc", "sequence_id", "offset")
 
 
 def _cut(ids: np.ndarray, counts: np.ndarray, capacity: int, end_id: int) -> tuple[np.ndarray, list[pa.Array]]:

@@ -115,7 +115,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
     heads = rooted.groupBy("root").agg(F.min("head").alias("group_head")).withColumnRenamed("root", "group_root")
     groups = rooted.join(heads, F.col("root") == F.col("group_root")).select(F.col("fp").alias("group_fp"), "group_head")
     groups = stored(groups, "fingerprint-groups")
-    # Both sides grow with the corpus, and one holds the texts: shuffle, never broadcast.
-    return rows.hint("merge").join(groups, F.col("fp") == F.col("group_fp")).select(
+    # Both sides grow with the corpus, so both are shuffled.  The narrow one, with
+    # one row per fingerprint, is hashed: the texts are never sorted or spilled.
+    return rows.join(groups.hint("shuffle_hash"), F.col("fp") == F.col("group_fp")).select(
         "doc", F.col("fp").alias("fingerprint"), F.col("group_head.key").alias("component_id"),
         (F.col("row") == F.col("group_head.row")).alias("first"))
