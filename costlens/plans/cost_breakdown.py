@@ -5,14 +5,17 @@
   the daily or monthly cost reports, so their volume is reported here.
 * :func:`provider_cost_monthly` splits a tenant's monthly base-currency cost by
   cloud and connected account (the line's ``source_uuid``).
+* :func:`cost_restatement_monthly` compares today's rates with those of the day.
+* :func:`cost_line_outcomes` says of every cost line whether it is published.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.config import RunParams
+from costlens.functions.columns import date_lit
 from costlens.operators.calendar import month_window
 from costlens.operators.cohorts import eligible_tenants
 from costlens.operators.currency import convert_currency, rate_lookup
@@ -59,3 +62,64 @@ def provider_cost_monthly(t: Tables, p: RunParams) -> DataFrame:
     return monthly.select(
         "tenant", "cloud", "source_uuid", "month", F.col("cost").cast("decimal(38,2)").alias("cost")
     )
+
+
+def cost_restatement_monthly(t: Tables, p: RunParams) -> DataFrame:
+    """Cloud cost per tenant and month at the rates of each day and at current
+    rates, over all lines that have both; the others are counted.
+
+    Lines are summed per tenant, day and currency before they meet the rates.
+    """
+    lines = t.cloud_costs.where("cost IS NOT NULL").groupBy(
+        "tenant", "usage_start", F.lower("currency").alias("code")).agg(
+        F.sum("cost").cast("double").alias("cost"), F.count(F.lit(1)).alias("lines"))
+    history = t.exchange_rate_history.dropDuplicates(["currency_type", "effective_date"])
+    until = F.lead("effective_date").over(Window.partitionBy("currency_type").orderBy("effective_date"))
+    history = history.select("currency_type", "effective_date", F.col("exchange_rate").alias("daily_rate"), until.alias("until"))
+    priced = lines.join(
+        history, (F.col("code") == F.col("currency_type")) & (F.col("usage_start") >= F.col("effective_date"))
+        & (F.col("until").isNull() | (F.col("usage_start") < F.col("until"))), "left").join(
+        rate_lookup(t.exchange_rates), F.col("code") == F.col("_currency_key"), "left")
+    both = F.col("daily_rate").isNotNull() & F.col("_rate").isNotNull()
+    at = lambda rate: F.sum(F.when(both, F.col("cost") / F.col(rate).cast("double")))
+    return priced.groupBy("tenant", F.date_format("usage_start", "yyyy-MM").alias("month")).agg(
+        at("daily_rate").alias("cost_at_daily_rates"), at("_rate").alias("cost_at_current_rates"),
+        F.sum(F.when(both, 0).otherwise(F.col("lines"))).alias("unconverted_lines"))
+
+
+def cost_line_outcomes(t: Tables, p: RunParams) -> DataFrame:
+    """Every cloud and cluster line with an amount, and its ``outcome``:
+    ``published`` by the key-metrics reports, or the first reason why not.
+
+    ``undated`` lines lie after the run date; they are published without tenant
+    and month.
+    """
+    columns = ["tenant", "source_uuid", "usage_start"]
+    lines = t.cloud_costs.select(F.col("cloud").alias("platform"), *columns, "currency", F.col("cost").alias("amount")).union(
+        t.ocp_usage.select(F.lit("OCP"), *columns, "raw_currency", "infrastructure_raw_cost").where(
+            "infrastructure_raw_cost IS NOT NULL")).where("amount IS NOT NULL")
+    known = t.customers.select(F.col("schema_name").alias("known_tenant")).distinct()
+    read = eligible_tenants(t.customers, p, exclude=p.excluded_tenants).withColumnRenamed("tenant", "read_tenant")
+    rates = rate_lookup(t.exchange_rates).select("_currency_key").distinct()
+    start, end = p.key_metrics_window
+    outcome = (F.when(~F.col("platform").isin("AWS", "Azure", "GCP", "OCP"), "other_platform")
+               .when(F.col("usage_start") < date_lit(start), "before_window")
+               .when(F.col("usage_start") >= date_lit(end), "after_window")
+               .when(F.col("known_tenant").isNull(), "unknown_tenant")
+               .when(F.col("read_tenant").isNull(), "left_out_tenant")
+               .when(F.col("_currency_key").isNull(), "no_rate")
+               .when(F.col("usage_start") > date_lit(p.as_of_date), "undated")
+               .otherwise("published"))
+    return (lines.join(known, F.col("tenant") == F.col("known_tenant"), "left")
+            .join(read, F.col("tenant") == F.col("read_tenant"), "left")
+            .join(rates, F.lower("currency") == F.col("_currency_key"), "left")
+            .select(*lines.columns, outcome.alias("outcome")))
+
+
+def outcome_totals(outcomes: DataFrame) -> DataFrame:
+    """Lines, tenants and unconverted amount per platform, currency and outcome."""
+    keys = ["platform", "currency", "outcome"]
+    tenants = outcomes.groupBy(*keys, "tenant").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    return tenants.groupBy(*keys).agg(
+        F.sum("lines").alias("line_count"), F.count(F.lit(1)).alias("tenant_count"),
+        F.sum("amount").cast("decimal(38,9)").alias("amount"))

@@ -166,10 +166,9 @@ def cluster_costs_daily(t: Tables, p: RunParams) -> DataFrame:
 
     Raw cost is converted by the line's own currency.  Charges of rate type
     ``Infrastructure`` and ``Supplementary`` are converted by the currency of
-    the cost model the line's provider is mapped to; both rate types come out
-    of one conditional aggregate.  One pass over the lines reduces them to
-    partial sums per (tenant, day, line currency, provider), from which both
-    parts are derived, so the join with the model map never sees raw lines.
+    the cost model the line's provider is mapped to.  The lines are read once
+    and reduced to sums per (tenant, day, line currency, provider), so the join
+    with the model map never sees raw lines.
     """
     tenants = _staging_tenants(t, p)
     usage = scan_tenant_tables(_window(t.ocp_usage, p), _staging_tenants(t, p, distinct=False))
@@ -187,31 +186,24 @@ def cluster_costs_daily(t: Tables, p: RunParams) -> DataFrame:
         for part, c in parts.items():
             pre.append(F.sum(F.when(rate == rate_name, F.col(c))).alias(f"{prefix}_{part}"))
         pre.append(F.sum(F.when(rate == rate_name, row_total)).alias(f"{prefix}_total"))
-    # One pass over the usage lines: partial sums per (tenant, day, line
-    # currency, provider) feed both the raw cost (keyed by the line currency)
-    # and the charges (keyed by provider, converted by its model's currency).
     lines = usage.groupBy("tenant", "usage_start", "raw_currency", "source_uuid").agg(*pre)
 
-    raw = convert_currency(
-        lines, t.exchange_rates, keys, "raw_currency",
-        {"total_infrastructure_raw_cost": F.col("raw")},
-    )
-    # Only provider-days with charge lines take part in the charges, as if the
-    # lines had been filtered by rate type first.
-    per_provider = (
-        lines.where(F.col("charge_lines") > 0)
-        .groupBy("tenant", "usage_start", "source_uuid")
-        .agg(*[F.sum(c).alias(c) for c in lines.columns if c.startswith(("infra_", "sup_"))])
-    )
-    mapped = per_provider.join(_cost_model_currency(t), ["tenant", "source_uuid"], "inner")
-    amounts = {}
+    # Each reduced row gives a raw-cost row in the line's currency and, if it has
+    # charge lines, a charge row that takes its currency from the cost model.
+    split = lines.withColumn("charge", F.explode(
+        F.when(F.col("charge_lines") > 0, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    models = _cost_model_currency(t).select(
+        F.col("tenant").alias("model_tenant"), F.col("source_uuid").alias("model_source"),
+        F.col("currency").alias("model_currency"))
+    priced = split.join(models, F.col("charge") & (F.col("tenant") == F.col("model_tenant"))
+                        & (F.col("source_uuid") == F.col("model_source")), "left")
+    priced = priced.withColumn("currency", F.when(F.col("charge"), F.col("model_currency")).otherwise(F.col("raw_currency")))
+    amounts = {"total_infrastructure_raw_cost": F.when(~F.col("charge"), F.col("raw"))}
     for prefix in ("infra", "sup"):
-        amounts[f"{prefix}_total_cost_model"] = F.col(f"{prefix}_total")
+        amounts[f"{prefix}_total_cost_model"] = F.when(F.col("charge"), F.col(f"{prefix}_total"))
         for part in parts:
-            amounts[f"{prefix}_cost_model_{part}_cost"] = F.col(f"{prefix}_{part}")
-    charges = convert_currency(mapped, t.exchange_rates, keys, "currency", amounts)
-
-    daily = raw.join(charges, keys, "full").withColumnRenamed("usage_start", "date")
+            amounts[f"{prefix}_cost_model_{part}_cost"] = F.when(F.col("charge"), F.col(f"{prefix}_{part}"))
+    daily = convert_currency(priced, t.exchange_rates, keys, "currency", amounts).withColumnRenamed("usage_start", "date")
     start, _ = p.key_metrics_window
     staged = fill_calendar(daily, tenants, start, p.as_of_date)
     staged = staged.withColumn(
@@ -223,142 +215,92 @@ def cluster_costs_daily(t: Tables, p: RunParams) -> DataFrame:
     return staged.select("schema", "date", *[cents(m).alias(m) for m in CLUSTER_COST_MEASURES])
 
 
-def _inventory_nodes(t: Tables) -> DataFrame:
-    return (
-        t.cluster_inventory.where(F.col("resource_type") == "node")
-        .select(
-            "tenant",
-            F.col("resource_name").alias("inv_node"),
-            "node_role",
-            F.col("architecture").alias("raw_arch"),
-        )
-        .distinct()
-    )
+def _usage_peaks(usage: DataFrame) -> DataFrame:
+    """Usage lines reduced to one row per tenant, day, cluster and item: the
+    node of pod lines, the volume claim of storage lines without a rate type.
 
-
-def _arch(raw):
-    return F.coalesce(F.nullif(F.col(raw), F.lit("")), F.lit("unknown"))
-
-
-def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
-    """Daily node counts by role, compute capacity and storage per tenant and
-    CPU architecture (NULL or empty architecture shows as ``unknown``).
-
-    * Roles: pod lines of every rate type, left-joined to inventory nodes by
-      node name (within the tenant); peak cores and memory per node, role,
-      architecture and day, then counted and summed per role.
-    * Compute: pod lines without a rate type, inner-joined to nodes; per
-      cluster and day the distinct nodes and peak cluster capacity, then summed
-      per architecture.  Roles and compute meet on (tenant, day, architecture).
-    * Storage: volume lines without a rate type, per claim and day; GB is the
-      peak GB-month times the days in that month.
+    Cluster capacity counts on pod lines without a rate type only; ``measured``
+    tells whether the node has one.
     """
-    tenants = _staging_tenants(t, p)
-    usage = scan_tenant_tables(_window(t.ocp_usage, p), _staging_tenants(t, p, distinct=False))
-    pods = usage.where(F.col("data_source") == "Pod")
-    volumes = usage.where(F.col("data_source") == "Storage")
-    nodes = _inventory_nodes(t)
-    day = F.col("usage_start").alias("date")
-
-    # One pass over the pod lines: one row per (tenant, day, cluster, node)
-    # carries the node peaks over every rate type and the cluster capacity
-    # peaks over the lines without a rate type.  Both branches below start
-    # from it, so the largest table is scanned and shuffled once for both, and
-    # the inventory joins see node-days instead of raw lines (a node name
-    # shared by many clusters, like ``master-0``, is a handful of rows, not a
-    # hot key).  A peak of peaks is the peak, so the results are unchanged.
+    pod = F.col("data_source") == "Pod"
     untyped = F.col("cost_model_rate_type").isNull()
-    pod_nodes = pods.groupBy("tenant", "usage_start", "cluster_id", "node").agg(
+    return usage.where(pod | ((F.col("data_source") == "Storage") & untyped)).groupBy(
+        "tenant", F.col("usage_start").alias("date"), "cluster_id", pod.alias("is_pod"),
+        F.when(pod, F.col("node")).otherwise(F.col("persistentvolumeclaim")).alias("item"),
+    ).agg(
+        F.max(untyped).alias("measured"),
         F.max("node_capacity_cpu_cores").alias("cores"),
-        F.max("node_capacity_memory_gigabytes").alias("mem"),
+        F.max("node_capacity_memory_gigabytes").alias("memory"),
         F.max(F.when(untyped, F.col("cluster_capacity_cpu_core_hours"))).alias("core_hours"),
-        F.max(F.when(untyped, F.col("cluster_capacity_memory_gigabyte_hours"))).alias("mem_hours"),
-        F.max(untyped).alias("has_untyped"),
-    )
-    node_days = pod_nodes.groupBy("tenant", "node", "usage_start").agg(
-        F.max("cores").alias("cores"), F.max("mem").alias("mem")
-    )
-    node_hit = (node_days["tenant"] == nodes["tenant"]) & (node_days["node"] == nodes["inv_node"])
-
-    # Roles: every rate type; unmatched node-days land in one NULL group per day.
-    role = F.col("node_role")
-    node_info = (
-        node_days.join(nodes, node_hit, "left")
-        .groupBy(node_days["tenant"], "inv_node", "node_role", "raw_arch", "usage_start")
-        .agg(F.max("cores").alias("cores"), F.max("mem").alias("mem"))
-    )
-    role_aggs = []
-    for prefix, roles in (("infra", ("infra",)), ("control_plane", CONTROL_PLANE_ROLES),
-                          ("worker", ("worker",))):
-        hit = role.isin(*roles)
-        role_aggs += [
-            F.sum(F.when(hit, F.lit(1))).alias(f"{prefix}_node_count"),
-            F.sum(F.when(hit, F.col("cores"))).alias(f"{prefix}_node_cpu_cores"),
-            F.sum(F.when(hit, F.col("mem"))).alias(f"{prefix}_node_mem_gb"),
-        ]
-    node_counts = node_info.groupBy("tenant", _arch("raw_arch").alias("architecture"),
-                                    day).agg(*role_aggs)
-
-    # Compute: nodes with lines without a rate type.
-    cluster_nodes = pod_nodes.where(F.col("has_untyped")).select(
-        "tenant", "usage_start", "cluster_id", "node", "core_hours", "mem_hours"
+        F.max(F.when(untyped, F.col("cluster_capacity_memory_gigabyte_hours"))).alias("memory_hours"),
+        *[fn(c).alias(f"{fn.__name__}_{name}") for fn in (F.max, F.sum) for name, c in (
+            ("request", "volume_request_storage_gigabyte_months"),
+            ("capacity", "persistentvolumeclaim_capacity_gigabyte_months"))],
     )
-    # Each (tenant, day, cluster, node) row meets each distinct architecture of
-    # that node name once, so counting rows counts distinct nodes.
-    arch_nodes = nodes.select("tenant", "inv_node", "raw_arch").distinct()
-    compute = (
-        cluster_nodes.join(
-            arch_nodes,
-            (cluster_nodes["tenant"] == arch_nodes["tenant"])
-            & (cluster_nodes["node"] == arch_nodes["inv_node"]),
-            "inner",
-        )
-        .groupBy(cluster_nodes["tenant"], "usage_start", "cluster_id", "raw_arch")
-        .agg(
-            F.count(F.lit(1)).alias("nodes"),
-            F.max("core_hours").alias("core_hours"),
-            F.max("mem_hours").alias("mem_hours"),
-        )
-    )
-    compute_agg = compute.groupBy("tenant", day, _arch("raw_arch").alias("architecture")).agg(
+
+
+def _by_role(located: DataFrame) -> DataFrame:
+    """Nodes, cores and memory of each role per tenant, day and architecture."""
+    peaks = located.groupBy("tenant", "date", "architecture", "stored_architecture", "item", "node_role").agg(
+        F.max("cores").alias("cores"), F.max("memory").alias("memory"))
+    measures = []
+    for name, roles in (("infra", ["infra"]), ("control_plane", CONTROL_PLANE_ROLES), ("worker", ["worker"])):
+        for suffix, value in (("count", F.lit(1)), ("cpu_cores", F.col("cores")), ("mem_gb", F.col("memory"))):
+            measures.append(F.sum(F.when(F.col("node_role").isin(*roles), value)).alias(f"{name}_node_{suffix}"))
+    return peaks.groupBy("tenant", "date", "architecture").agg(*measures)
+
+
+def _by_cluster(located: DataFrame) -> DataFrame:
+    """Clusters, their nodes and capacity per tenant, day and architecture."""
+    clusters = located.where("measured").groupBy(
+        "tenant", "date", "architecture", "stored_architecture", "cluster_id").agg(
+        F.countDistinct("item").alias("nodes"), F.max("core_hours").alias("core_hours"),
+        F.max("memory_hours").alias("memory_hours"))
+    return clusters.groupBy("tenant", "date", "architecture").agg(
         F.countDistinct("cluster_id").alias("cluster_count"),
         F.sum("nodes").alias("node_count"),
         F.sum(F.col("core_hours") / 24).alias("cluster_capacity_cores"),
         F.sum("core_hours").alias("cluster_capacity_core_hours"),
-        F.sum(F.col("mem_hours") / 24).alias("cluster_capacity_memory_gb"),
-        F.sum("mem_hours").alias("cluster_capacity_memory_gb_hours"),
-    )
-    node_compute = node_counts.join(compute_agg, ["tenant", "date", "architecture"], "inner")
-
-    # Storage.
-    dim = days_in_month("usage_start")
-    claims = (
-        volumes.where(F.col("cost_model_rate_type").isNull())
-        .groupBy("tenant", "usage_start", "cluster_id", "persistentvolumeclaim")
-        .agg(
-            (F.max("volume_request_storage_gigabyte_months") * dim).alias("vol_req_gb"),
-            F.sum("volume_request_storage_gigabyte_months").alias("vol_req_gb_mo"),
-            (F.max("persistentvolumeclaim_capacity_gigabyte_months") * dim).alias("pvc_cap_gb"),
-            F.sum("persistentvolumeclaim_capacity_gigabyte_months").alias("pvc_cap_gb_mo"),
-        )
-    )
-    storage = claims.groupBy("tenant", day).agg(
-        F.count("persistentvolumeclaim").alias("pvc_count"),
-        F.sum("vol_req_gb").alias("volume_request_gb"),
-        F.sum("vol_req_gb_mo").alias("volume_request_gb_mo"),
-        F.sum("pvc_cap_gb").alias("pvc_capacity_gb"),
-        F.sum("pvc_cap_gb_mo").alias("pvc_capacity_gb_mo"),
+        F.sum(F.col("memory_hours") / 24).alias("cluster_capacity_memory_gb"),
+        F.sum("memory_hours").alias("cluster_capacity_memory_gb_hours"),
     )
 
-    daily = node_compute.join(storage, ["tenant", "date"], "full")
+
+def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
+    """Daily node counts by role, compute capacity and storage per tenant and
+    CPU architecture (NULL or empty architecture shows as ``unknown``).
+
+    Nodes get role and architecture from the inventory, by node name within the
+    tenant.  A day's architecture is reported once one of its nodes has a pod
+    line without a rate type.  Storage GB is a claim's peak GB-month times the
+    days in that month, and stands beside every architecture of the day.
+
+    The usage lines are read once; their daily peaks are checkpointed, because
+    all three parts start from them.
+    """
+    usage = scan_tenant_tables(_window(t.ocp_usage, p), _staging_tenants(t, p, distinct=False))
+    checkpoint_dir(usage.sparkSession)
+    peaks = _usage_peaks(usage).checkpoint()
+
+    stored = F.col("architecture")
+    inventory = t.cluster_inventory.where(F.col("resource_type") == "node").select(
+        "tenant", F.col("resource_name").alias("item"), "node_role", stored.alias("stored_architecture"),
+        F.coalesce(F.nullif(stored, F.lit("")), F.lit("unknown")).alias("architecture")).distinct()
+    located = peaks.where("is_pod").join(inventory, ["tenant", "item"])
+    compute = _by_role(located).join(_by_cluster(located), ["tenant", "date", "architecture"])
+
+    days = days_in_month("date")
+    storage = peaks.where("NOT is_pod").groupBy("tenant", "date").agg(
+        F.count("item").alias("pvc_count"),
+        F.sum(F.col("max_request") * days).alias("volume_request_gb"),
+        F.sum("sum_request").alias("volume_request_gb_mo"),
+        F.sum(F.col("max_capacity") * days).alias("pvc_capacity_gb"),
+        F.sum("sum_capacity").alias("pvc_capacity_gb_mo"),
+    )
     start, _ = p.key_metrics_window
-    staged = fill_calendar(daily, tenants, start, p.as_of_date)
-    out = []
-    for m in CAPACITY_MEASURES:
-        c = F.col(m).cast("bigint") if m in CAPACITY_COUNTS else cents(m)
-        out.append(c.alias(m))
-    out.insert(2, F.col("architecture"))
-    return staged.select("schema", "date", *out)
+    staged = fill_calendar(compute.join(storage, ["tenant", "date"], "full"), _staging_tenants(t, p), start, p.as_of_date)
+    measures = [(F.col(m).cast("bigint") if m in CAPACITY_COUNTS else cents(m)).alias(m) for m in CAPACITY_MEASURES]
+    return staged.select("schema", "date", *measures[:2], "architecture", *measures[2:])
 
 
 # ---------------------------------------------------------------------------

@@ -25,9 +25,11 @@ from costlens.operators.latest import newest_by_id
 from costlens.operators.misc import manifest_progress as _manifest_progress
 from costlens.operators.misc import pseudonymize as _pseudonymize
 from costlens.plans import (
+    accounts,
     adoption,
     cost_breakdown,
     cost_models,
+    deliveries,
     fleet,
     health,
     key_metrics,
@@ -137,6 +139,32 @@ def cluster_capacity_daily(spark: SparkSession, root: str) -> DataFrame:
 fleet_totals_daily = _report(key_metrics.fleet_totals_daily)
 unconverted_costs = _report(cost_breakdown.unconverted_costs)
 provider_cost_monthly = _report(cost_breakdown.provider_cost_monthly)
+cost_restatement_monthly = _report(cost_breakdown.cost_restatement_monthly)
+
+
+def published_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every cost line by what became of it.  Lines that are not
+    published go to a quarantine table; fails if the counts miss a line."""
+    t, p = _ctx(spark, root)
+    work = run_folder(spark, "published_cost_reconciliation")
+    outcomes = cost_breakdown.cost_line_outcomes(t, p)
+    outcomes.where(~F.col("outcome").isin("published", "undated")).write.partitionBy("outcome").parquet(f"{work}/quarantine")
+    cost_breakdown.outcome_totals(outcomes).write.parquet(f"{work}/totals")
+    totals = spark.read.parquet(f"{work}/totals")
+    counted = totals.agg(F.coalesce(F.sum("line_count"), F.lit(0))).first()[0]
+    lines = t.cloud_costs.where("cost IS NOT NULL").count() + t.ocp_usage.where("infrastructure_raw_cost IS NOT NULL").count()
+    if counted != lines:
+        raise ValueError(f"{lines} cost lines, but {counted} accounted for")
+    return totals
+
+
+# ---- single customers and providers ------------------------------------------
+customer_profile = _report(accounts.customer_profile)
+linked_customers = _report(accounts.linked_customers)
+provider_outages = _report(deliveries.provider_outages)
+provider_retention = _report(deliveries.provider_retention)
+
+# ---- monthly key metrics ------------------------------------------------------
 customer_km_cloud_costs = _report(key_metrics.customer_km_cloud_costs)
 customer_km_openshift_costs = _report(key_metrics.customer_km_openshift_costs)
 customer_km_openshift_infra = _report(key_metrics.customer_km_openshift_infra)

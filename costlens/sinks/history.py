@@ -8,8 +8,9 @@ rewritten.
 
 Plain Parquet has no ``MERGE``, so the merge is staged: the merged months are
 written to a staging folder first and then swapped in with a dynamic partition
-overwrite.  The staging copy is removed only after the swap succeeded, so a
-failed run can be repeated.  One writer at a time is assumed.
+overwrite.  The staging copy is removed only after the swap succeeded.  If a run
+dies during the swap, the next one finishes it first, from the complete staging
+copy left behind, and marks that copy as applied.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -50,6 +51,22 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(history_schema()).parquet(path).drop(MONTH)
 
 
+def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
+    staged = spark.read.schema(history_schema()).parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))
+
+
+def _finish_earlier_merge(spark: SparkSession, path: str) -> None:
+    """Swap in a complete staging copy that a run left behind when it died."""
+    fs, pattern = _fs(spark, f"{path.rstrip('/')}_staging_*")
+    for found in fs.globStatus(pattern) or []:
+        staging = found.getPath().toString()
+        if _exists(spark, f"{staging}/_SUCCESS") and not _exists(spark, f"{staging}/_APPLIED"):
+            _swap_in(spark, staging, path)
+            fs.create(_fs(spark, f"{staging}/_APPLIED")[1]).close()
+
+
 def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Merge daily totals into the history at ``path`` (created if absent)."""
     cols = ["date", *TOTAL_MEASURES]
@@ -60,6 +77,7 @@ def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
         # First run: nothing to merge with, write the history directly.
         upd.write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
+    _finish_earlier_merge(spark, path)
     old = spark.read.schema(history_schema()).parquet(path)
     touched = upd.select(MONTH).distinct()
     old_touched = old.join(touched, MONTH, "left_semi")
@@ -67,8 +85,6 @@ def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
     merged = kept.unionByName(upd)
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-    staged = spark.read.schema(history_schema()).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
+    _swap_in(spark, staging, path)
     fs, jstaging = _fs(spark, staging)
     fs.delete(jstaging, True)

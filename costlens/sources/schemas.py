@@ -52,6 +52,7 @@ MANIFESTS = _schema(
     ("file_completed_datetimes", ArrayType(TS, True)),
 )
 EXCHANGE_RATES = _schema(("currency_type", S), ("exchange_rate", DecimalType(12, 6)))
+EXCHANGE_RATE_HISTORY = _schema(("currency_type", S), ("effective_date", D), ("exchange_rate", DecimalType(12, 6)))
 
 # Tenant-scoped tables: keys are unique only within one tenant.
 CLOUD_COSTS = _schema(
@@ -95,6 +96,7 @@ TABLES: dict[str, StructType] = {
     "sources": SOURCES,
     "manifests": MANIFESTS,
     "exchange_rates": EXCHANGE_RATES,
+    "exchange_rate_history": EXCHANGE_RATE_HISTORY,
     "cloud_costs": CLOUD_COSTS,
     "ocp_usage": OCP_USAGE,
     "cost_models": COST_MODELS,

@@ -106,6 +106,10 @@ class Tables:
     def exchange_rates(self) -> DataFrame:
         return self.table("exchange_rates")
 
+    @cached_property
+    def exchange_rate_history(self) -> DataFrame:
+        return self.table("exchange_rate_history")
+
     # Tenant tables -------------------------------------------------------
     @cached_property
     def cloud_costs(self) -> DataFrame:

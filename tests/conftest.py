@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from costlens.session import RECOMMENDED_CONF
 
 TABLES = [
-    "customers", "users", "providers", "sources", "manifests", "exchange_rates", "cloud_costs",
+    "customers", "users", "providers", "sources", "manifests", "exchange_rates", "exchange_rate_history", "cloud_costs",
     "ocp_usage", "cost_models", "report_periods", "cluster_inventory", "tag_summaries",
 ]
 

@@ -10,6 +10,7 @@ from costlens import queries
 WRITING = {
     "run_report_suite", "key_metrics_refresh", "upsert_history", "customer_km_totals", "export_csv",
     "csv_to_parquet", "export_snapshot", "manifest_progress_stream", "daily_cloud_cost_stream",
+    "published_cost_reconciliation",
 }
 READ_ONLY = sorted(
     name for name in dir(queries)
@@ -75,3 +76,14 @@ def test_plan_does_not_grow_with_the_number_of_tenants(spark, name):
         tree = df._jdf.queryExecution().optimizedPlan().toString()
         shapes.append(sorted(re.findall(r"^[:\s+-]*(\w+)", tree, re.M)))
     assert shapes[0] == shapes[1]
+
+
+def test_cluster_costs_read_the_usage_lines_once(spark, sf001):
+    from costlens.config import RunParams
+    from costlens.plans.key_metrics import cluster_capacity_daily, cluster_costs_daily
+    from costlens.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    assert _plan(cluster_costs_daily(t, RunParams())).count("ocp_usage.parquet") == 1
+    # The capacity plan starts from the stored daily peaks.
+    assert "ocp_usage.parquet" not in _plan(cluster_capacity_daily(t, RunParams()))

@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
+
 from costlens.plans.key_metrics import TOTAL_MEASURES
 from costlens.sinks import files
 from costlens.sinks.gauges import gauge_samples
@@ -121,3 +123,23 @@ def test_day_partitioned_fact_table_is_pruned_and_keeps_column_order(spark, sf00
     plan = spark._jvm.PythonSQLUtils.explainString(window._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(usage_start" in plan
     assert window.count() == queries.month_window(spark, sf001).count()
+
+
+def test_history_merge_that_died_while_swapping_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+    from costlens.sinks import history
+
+    path = str(tmp_path / "history")
+    first, second, third = (dt.date(2024, 1, n) for n in (1, 2, 3))
+    upsert_history(spark, path, _totals(spark, [(first, "1")]))
+    swap = history._swap_in
+
+    def die(*_):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(history, "_swap_in", die)
+    with pytest.raises(RuntimeError):
+        upsert_history(spark, path, _totals(spark, [(second, "2")]))
+    monkeypatch.setattr(history, "_swap_in", swap)
+    for _ in range(2):
+        upsert_history(spark, path, _totals(spark, [(third, "3")]))
+        assert sorted(r["date"] for r in read_history(spark, path).collect()) == [first, second, third]
