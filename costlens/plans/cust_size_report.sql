@@ -9,7 +9,8 @@ rp AS (SELECT DISTINCT tenant, id, provider_id, cluster_id, report_period_start
        WHERE tenant IN (SELECT tenant FROM ocp_t)
          AND report_period_start >= TIMESTAMPTZ '2023-12-01 00:00:00+00'
          AND report_period_start < TIMESTAMPTZ '2024-02-01 00:00:00+00'
-         AND EXISTS (SELECT 1 FROM tag_summaries t WHERE t.tenant = report_periods.tenant AND t.report_period_id = report_periods.id)),
+         AND EXISTS (SELECT 1 FROM tag_summaries t WHERE t.tenant = report_periods.tenant AND t.report_period_id = report_periods.id
+                       AND t.label_source IN ('pod', 'volume'))),
 tags AS (SELECT tenant, report_period_id, key || '|' || v AS tag
          FROM (SELECT tenant, report_period_id, key,
                       unnest(CASE WHEN len("values") = 0 THEN [NULL::VARCHAR] ELSE "values" END) AS v
