@@ -28,7 +28,6 @@ class Disclosure:
     generalise_at: float = 0.93
     remove_at: float = 0.98
     min_texts: int = 3         # texts in which term and entity must meet
-    reach: int = 60            # code points around a mention that count as its context
     min_term: int = 4          # shorter terms disclose nothing
 
 
@@ -44,26 +43,36 @@ def _text_key(text: Column) -> Column:
 def disclosing_terms(docs: DataFrame, text: str = "text", limits: Disclosure = Disclosure()) -> DataFrame:
     """``(text_key, removed, generalised)``: the disclosing terms in each text that has any.
 
-    Copies of a text count once.  Entities and terms are counted after partial
-    sums in each task, whatever share of the texts holds them; only terms that
-    met an entity often enough are looked for in the rest of the corpus.
+    Copies of a text count once.  A term meets an entity wherever both stand in
+    one text.  Entities and terms are counted after partial sums in each task,
+    whatever share of the texts holds them; only terms that met an entity often
+    enough are looked for in the rest of the corpus.
     """
     texts = docs.select(F.col(text).alias("text")).filter("text IS NOT NULL")
-    mentions = (texts.select("text", F.explode(personal_spans(F.col("text"))).alias("s"))
-                .select(_text_key(F.col("text")).alias("text_key"), F.xxhash64("s.kind", F.lower("s.value")).alias("entity"),
-                        F.explode(terms(F.concat_ws(" ", *_around(F.col("text"), F.col("s"), limits.reach)))).alias("term"))
-                .filter(F.length("term") >= limits.min_term).distinct())
-    mentions = stored(mentions, "entity-terms")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("text_key").alias("entity_texts")).filter(
-        F.col("entity_texts") >= limits.min_texts)
-    pairs = mentions.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= limits.min_texts)
-    # Texts that mention an entity near the term are a lower bound of the texts
+    names = F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
+    # A generator keeps the search from being repeated for the filter.
+    holding = texts.select("text", F.inline(F.array(F.struct(names.alias("names"))))).filter(F.size("names") > 0)
+    holding = stored(holding.select(_text_key(F.col("text")).alias("text_key"), "names", terms(F.col("text")).alias("terms")).distinct(),
+                     "entity-texts")
+    mentions = holding.select("text_key", F.explode("names").alias("name"))
+    # Entities found in exactly the same texts are given away alike and count as
+    # one, so a list of addresses that has copies doesn't pair each with each term.
+    mark = lambda seed: F.bit_xor(F.xxhash64("text_key", F.lit(seed)))
+    entities = mentions.groupBy(F.col("name").alias("named")).agg(
+        F.struct(F.count(F.lit(1)).alias("texts"), mark(1).alias("mark"), mark(2).alias("other_mark")).alias("entity")).filter(
+        F.col("entity.texts") >= limits.min_texts)
+    met = mentions.join(entities, F.col("name") == F.col("named")).groupBy(F.col("text_key").alias("met_in")).agg(
+        F.collect_set("entity").alias("entities"))
+    pairs = (holding.join(met, F.col("text_key") == F.col("met_in")).select("terms", F.explode("entities").alias("entity"))
+             .select("entity", F.explode("terms").alias("term")).filter(F.length("term") >= limits.min_term)
+             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= limits.min_texts)
+             .select("term", "both", F.col("entity.texts").alias("entity_texts")))
+    # Texts that hold any entity and the term are a lower bound of the texts
     # that use it: enough to rule out most terms before reading the corpus again.
-    near = mentions.groupBy(F.col("term").alias("met")).agg(F.count_distinct("text_key").alias("term_texts"))
+    near = holding.select(F.explode("terms").alias("met")).groupBy("met").agg(F.count(F.lit(1)).alias("term_texts"))
     n_texts = max(texts.count(), 2)
-    hopeful = pairs.join(entities, "entity").join(near, F.col("term") == F.col("met")).filter(
-        _share_told(n_texts) >= limits.generalise_at)
-    pairs = stored(hopeful.select("entity", "term", "both", "entity_texts"), "entity-pairs")
+    hopeful = pairs.join(near, F.col("term") == F.col("met")).filter(_share_told(n_texts) >= limits.generalise_at)
+    pairs = stored(hopeful.select("term", "both", "entity_texts").distinct(), "entity-pairs")
     wanted = stored(pairs.select(F.col("term").alias("wanted")).distinct(), "wanted-terms")
     uses = (texts.select(_text_key(F.col("text")).alias("text_key"), F.explode(terms(F.col("text"))).alias("term"))
             .join(wanted, F.col("term") == F.col("wanted"), "left_semi").distinct())
@@ -83,15 +92,6 @@ def _share_told(n_texts: int) -> Column:
     return 1 + F.log(F.least(F.col("both") / F.col("term_texts"), F.lit(1.0))) / rare
 
 
-def _around(text: Column, span: Column, reach: int) -> list[Column]:
-    """What stands before and after a span, without the words cut at the far ends."""
-    start = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.substring(text, start + 1, span["start"] - start)
-    after = F.substring(text, span["end"] + 1, F.lit(reach))
-    return [F.when(start > 0, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before),
-            F.when(F.length(after) == reach, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)]
-
-
 def _term_spans(text: Column, words: Column, kind: str) -> Column:
     """Whole-word uses of the given terms, in any case."""
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))

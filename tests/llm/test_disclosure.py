@@ -51,6 +51,17 @@ def test_terms_that_give_an_entity_away_are_found_everywhere(spark):
     assert "[EMAIL]" in out[0].clean and "jo@" not in out[0].clean and "zanzibarian" not in out[0].clean
 
 
+def test_terms_far_from_the_entity_count_over_whole_texts(spark):
+    # The names are made up; each stands in a heading or a signature, out of sight of the address.
+    rows = [(i, f"Quillfeather\n{prose(i, 60)} jo@corp.example {prose(i + 50, 60)}\nOndrassik", "en", "a", 0) for i in range(5)]
+    rows += [(5 + i, f"{prose(i, 60)} Marblethorpe {'x ' * 50 * (i > 2)} al@corp.example", "en", "a", 0) for i in range(5)]
+    rows += [(100 + i, prose(i, 60), "en", "a", 0) for i in range(200)]
+    out = {r.doc_id: {s.value for s in r.spans} for r in sanitise(documents(spark, rows)).select("doc.doc_id", "spans").collect()}
+    assert all(out[i] == {"jo@corp.example", "Quillfeather", "Ondrassik"} for i in range(5))
+    assert all({"al@corp.example", "Marblethorpe"} <= out[5 + i] for i in range(5))
+    assert not any(out[100 + i] for i in range(200))
+
+
 def test_redaction_joins_overlapping_spans(spark):
     df = spark.createDataFrame([("call +1 10.0.0.1 22 now",), ("nothing",), (None,)], "text string")
     spans = personal_spans(F.coalesce("text", F.lit("")))
