@@ -28,12 +28,11 @@ class Disclosure:
     generalise_at: float = 0.93
     remove_at: float = 0.98
     min_texts: int = 3         # texts in which term and entity must meet
-    min_term: int = 4          # shorter terms disclose nothing
 
 
 def terms(text: Column) -> Column:
     """Lower-cased runs of letters and digits, each once."""
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
 
 
 def _text_key(text: Column) -> Column:
@@ -64,7 +63,7 @@ def disclosing_terms(docs: DataFrame, text: str = "text", limits: Disclosure = D
     met = mentions.join(entities, F.col("name") == F.col("named")).groupBy(F.col("text_key").alias("met_in")).agg(
         F.collect_set("entity").alias("entities"))
     pairs = (holding.join(met, F.col("text_key") == F.col("met_in")).select("terms", F.explode("entities").alias("entity"))
-             .select("entity", F.explode("terms").alias("term")).filter(F.length("term") >= limits.min_term)
+             .select("entity", F.explode("terms").alias("term"))
              .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= limits.min_texts)
              .select("term", "both", F.col("entity.texts").alias("entity_texts")))
     # Texts that hold any entity and the term are a lower bound of the texts

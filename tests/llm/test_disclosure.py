@@ -62,6 +62,15 @@ def test_terms_far_from_the_entity_count_over_whole_texts(spark):
     assert not any(out[100 + i] for i in range(200))
 
 
+def test_short_terms_are_judged_by_what_they_tell(spark):
+    # Made-up names and a made-up staff code.
+    rows = [(i, f"Kim, 李娜 (q7) to be asked: jo@corp.example {prose(i, 40)}", "en", "a", 0) for i in range(5)]
+    rows += [(100 + i, f"{prose(i, 40)} to be asked", "en", "a", 0) for i in range(200)]
+    out = {r.doc_id: {s.value for s in r.spans} for r in sanitise(documents(spark, rows)).select("doc.doc_id", "spans").collect()}
+    assert all(out[i] == {"jo@corp.example", "Kim", "李娜", "q7"} for i in range(5))
+    assert not any(out[100 + i] for i in range(200))
+
+
 def test_redaction_joins_overlapping_spans(spark):
     df = spark.createDataFrame([("call +1 10.0.0.1 22 now",), ("nothing",), (None,)], "text string")
     spans = personal_spans(F.coalesce("text", F.lit("")))
