@@ -13,6 +13,7 @@ brings all vectors to equal length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -140,7 +141,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, key: str = "vec_id", v
     on the original vectors), nearest first, ties to the smaller key.  The rows
     where ``is_query`` holds are searched for among all rows but themselves.
     Vectors that are null, zero, or hold a null or non-finite component take no
-    part, nor do null keys or vectors of another length than the longest.
+    part, nor do null keys.  Vectors of different lengths have no inner product,
+    so each length is searched by itself.
 
     Centroids and first bounds come from up to ``SAMPLE`` vectors, taken by
     hash; every vector is indexed.  There are about sqrt(n) lists, and a query
@@ -149,16 +151,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, key: str = "vec_id", v
     """
     rows = vectors.filter(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    rows = rows.withColumn("dims", F.size("vector"))
-    facts = rows.agg(F.count(F.lit(1)).alias("n"), F.max("dims").alias("dims")).first()
-    result = "query_id long, rank int, vec_id long, score double"
-    if not facts.n:
-        return vectors.sparkSession.createDataFrame([], result)
-    rows = rows.filter(F.col("dims") == facts.dims).drop("dims")
+    lengths = rows.groupBy(F.size("vector").alias("dims")).agg(F.count(F.lit(1)).alias("n"), F.max("asks").alias("asked"))
+    found = [_nearest_of_length(rows.filter(F.size("vector") == own.dims), own.n, k, recall)
+             for own in lengths.filter("asked AND n > 1").orderBy("dims").collect()]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(rows: DataFrame, n_rows: int, k: int, recall: float) -> DataFrame:
+    """:func:`nearest_vectors` for ``(vec_id, vector, asks)`` rows of one length."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     longest = rows.agg(F.max(norm)).first()[0]
     sample = rows.select("vector", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    space = Space(matrix(sample["vector"]), longest * (1 + 1e-12), round(facts.n ** 0.5))
+    space = Space(matrix(sample["vector"]), longest * (1 + 1e-12), round(n_rows ** 0.5))
     probes = space.probes(k, recall)
 
     def homes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

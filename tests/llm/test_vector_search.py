@@ -57,6 +57,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_key(spark):
     assert [i for i, _ in got[20]] == list(range(20)) and [i for i, _ in got[0]] == list(range(1, 21))
 
 
+def test_each_length_is_searched_by_itself(spark):
+    rows = [(i, [1.0, float(i)], 0) for i in range(30)] + [(100, [1.0, 2.0, 3.0], 0)]
+    assert {q: len(near) for q, near in found(spark, rows).items()} == {0: 20, 20: 20}
+    got = found(spark, rows + [(101, [1.0, 0.0, 0.0], 0)])
+    assert got[100] == [(101, 1.0)] and {i for i, _ in got[20]} <= set(range(30))
+
+
 def test_few_or_no_vectors(spark):
     assert found(spark, [(0, [1.0], 0), (1, [2.0], 0)]) == {0: [(1, 2.0)]}
     assert found(spark, [(0, [1.0], 0)]) == {}
