@@ -19,6 +19,8 @@ from costlens.llm.rows import doc_struct
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS = "array<struct<role: string, text: string>>"
+OUTLINE_CHARS = 10_000_000  # longer outlines must parse
+_MALFORMED = "_malformed"
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,21 @@ LAYOUTS = (
 )
 
 
+def outline(record: Column) -> Column:
+    """A JSON text with its string values emptied and equal neighbours in a list given once."""
+    string = r'(?:[^"\\]++|\\.)*+'
+    emptied = F.regexp_replace(record, rf'(?s)("{string}"\s*+:)|("){string}(")', "$1$2$3")
+    return F.regexp_replace(emptied, r"(\{[^{}]*+\})(?:\s*+,\s*+\1)++(?=\s*+[,\]])", "$1")
+
+
 def shape(record: Column) -> Column:
-    """The nested field names of a JSON text, sorted and without value types."""
-    schema = F.schema_of_variant(F.try_parse_json(record))
+    """The nested field names of a JSON text, sorted and without value types.
+
+    They are read from its outline, as a parsed value has a size limit that
+    long texts or many turns would pass.  An outline beyond it is an error.
+    """
+    fields = outline(record)
+    schema = F.schema_of_variant(F.when(F.length(fields) > OUTLINE_CHARS, F.parse_json(fields)).otherwise(F.try_parse_json(fields)))
     lists = F.regexp_replace(schema, r": ARRAY<OBJECT<", ".ARRAY<OBJECT<")
     return F.regexp_replace(F.regexp_replace(lists, r": [A-Z]+(\([0-9, ]+\))?", ""), ", ", ",")
 
@@ -100,14 +114,16 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
     for layout in layouts:
         for name, inner in layout.fields.items():
             known[name] = "string" if inner is None else "array<struct<" + ",".join(f"`{i}`: string" for i in inner) + ">>"
-    schema = "struct<" + ",".join(f"`{n}`: {t}" for n, t in known.items()) + ">"
-    rows = records.select(doc_struct(records, returning), F.from_json(F.col(record), schema).alias("parsed"),
+    schema = "struct<" + ",".join(f"`{n}`: {t}" for n, t in known.items()) + f", {_MALFORMED}: string>"
+    options = {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": _MALFORMED}
+    rows = records.select(doc_struct(records, returning), F.from_json(F.col(record), schema, options).alias("parsed"),
                           fingerprint(shape(F.col(record))).alias("print"))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for layout in layouts:
         matches = F.lit(False)
         for s in layout.shapes():
             matches = matches | (F.col("print") == fingerprint(F.lit(s)))
+        matches = matches & F.col("parsed")[_MALFORMED].isNull()
         name = F.when(matches, F.lit(layout.name)).otherwise(name)
         turns = F.when(matches, layout.turns(F.col("parsed")).cast(TURNS)).otherwise(turns)
     text = lambda c: F.coalesce(c, F.lit(""))
