@@ -188,10 +188,23 @@ def _nearest_of_length(rows: DataFrame, n_rows: int, k: int, recall: float) -> D
     asked = listed.filter("asks").withColumn("plan", F.arrow_udf(plans, "struct<lists: array<int>, bound: double>")("vector"))
     asked = asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), "plan.bound",
                          F.explode("plan.lists").alias("in_list"))
-    asked = asked.join(sizes, F.col("in_list") == F.col("sized")).withColumn(
-        "in_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = asked.select("in_list", "in_part", "query_id", "asked", "bound").groupBy("in_list", "in_part").cogroup(
-        parted.select("list", "part", "vec_id", "vector").groupBy("list", "part")
-    ).applyInArrow(_search_list(space, k), "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def search(asked: DataFrame) -> DataFrame:
+        asked = asked.join(sizes, F.col("in_list") == F.col("sized")).withColumn(
+            "in_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        found = asked.select("in_list", "in_part", "query_id", "asked", "bound").groupBy("in_list", "in_part").cogroup(
+            parted.select("list", "part", "vec_id", "vector").groupBy("list", "part")
+        ).applyInArrow(_search_list(space, k), "query_id long, vec_id long, score double")
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = stored(search(asked), "neighbours")
+    served = found.filter(F.col("rank") == min(k, n_rows - 1)).select(F.col("query_id").alias("served"))
+    short = stored(listed.filter("asks").join(served, F.col("vec_id") == F.col("served"), "left_anti"), "short-queries")
+    if short.isEmpty():
+        return found
+    # Too few in the lists looked at: look at all, and give up no candidate early.
+    again = short.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.lit(float("inf")).alias("bound"),
+                         F.explode(F.sequence(F.lit(0), F.lit(len(space.centroids) - 1))).alias("in_list"))
+    kept = found.join(short.select(F.col("vec_id").alias("short")), F.col("query_id") == F.col("short"), "left_anti")
+    return kept.union(search(again))

@@ -64,6 +64,13 @@ def test_each_length_is_searched_by_itself(spark):
     assert got[100] == [(101, 1.0)] and {i for i, _ in got[20]} <= set(range(30))
 
 
+def test_a_query_whose_lists_hold_too_few_searches_all(spark):
+    vectors = {i: v for i, v in enumerate(clustered(200))}
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in vectors.items()], SCHEMA)
+    rows = nearest_vectors(df, F.col("vec_id") % 20 == 0, recall=0.01).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in rows} == {i: 20 for i in range(0, 200, 20)}
+
+
 def test_few_or_no_vectors(spark):
     assert found(spark, [(0, [1.0], 0), (1, [2.0], 0)]) == {0: [(1, 2.0)]}
     assert found(spark, [(0, [1.0], 0)]) == {}
