@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from costlens.llm.disclosure import sanitise
 from costlens.llm.host_quality import host_quality
+from costlens.llm.importance import resample
 from costlens.llm.mixing import mix, taken
 from costlens.llm.packing import pack, tokenized_pieces
 from costlens.llm.personal_spans import KINDS, span_list
+from costlens.llm.rule_ensemble import quality_scores
 from costlens.llm.scratch import scratch_path, stored
 from costlens.llm.shuffling import shard_of, text_bytes, with_slots, write_shuffled
 from costlens.llm.simhash import near_duplicates
 from costlens.llm.token_sections import line_lengths, section_tokens
+from costlens.llm.vector_codes import vector_codes
 from costlens.llm.vector_search import nearest_vectors
 from costlens.llm.warc import index_entries, read_warc, write_index, write_warc
 
@@ -103,3 +106,28 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 embeddings of largest inner product for every twentieth one."""
     return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like the benchmark texts."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    drawn = resample(docs, read_table(spark, root, "benchmark"), returning=["doc_id"])
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error and that of all embeddings of its label."""
+    vectors = read_table(spark, root, "embeddings")
+    coded = vector_codes(vectors, returning=["vec_id", "label"]).select("doc.*", "code", "error", "codebooks_sha256")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    index = F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", index.alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = quality_scores(docs, read_table(spark, root, "labels"), ~held_out, returning=["doc_id"])
+    return scored.select("doc.doc_id", "score", "predicted").select("doc_id", held_out.alias("held_out"), "score", "predicted")
