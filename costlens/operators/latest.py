@@ -38,12 +38,3 @@ def newest_by_id(df: DataFrame, key: str, id_col: str, payload: Sequence[str]) -
     """Row with the highest ``id_col`` per ``key`` (ids are unique)."""
     payload = [p for p in payload if p != id_col]
     return latest_per_key(df, [key], [F.col(id_col)], [id_col, *payload])
-
-
-def newest_by_time(
-    df: DataFrame, key: str, time_col: str, tie_cols: Sequence[str], payload: Sequence[str]
-) -> DataFrame:
-    """Row with the latest ``time_col`` per ``key``; a NULL time counts as newest
-    and ties go to the greatest ``tie_cols``."""
-    order = [F.col(time_col).isNull(), F.col(time_col), *[F.col(c) for c in tie_cols]]
-    return latest_per_key(df, [key], order, payload)

@@ -8,46 +8,24 @@ predicate applied to the latest upload.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.config import RunParams
-from costlens.functions.columns import canonical_json, ts_lit, unknown_if_null
+from costlens.functions.columns import ts_lit, unknown_if_null
 from costlens.operators.cohorts import external_cohort
-from costlens.operators.latest import latest_per_key, newest_by_time
+from costlens.plans.uploads import newest_uploads
 from costlens.sources.tables import Tables
 
 
-def latest_upload_counts(
-    t: Tables,
-    flag: str,
-    keep,
-    flag_value: Column | None = None,
-    relabel_account: bool = True,
-) -> DataFrame:
+def latest_upload_counts(t: Tables, flag: str, keep, relabel_account: bool = True) -> DataFrame:
     """Count clusters by the operator build of their latest upload.
 
-    1. Manifests are grouped by (provider, flag, version, cluster, creation
-       time), keeping the highest assembly id.
-    2. Each provider keeps its newest group by creation time (a NULL time is
-       newest; ties go to the higher assembly id).  Only then is ``keep``
-       applied to the flag, so an older upload never stands in for a newer one.
-    3. Provider and customer are joined and rows counted per raw output key.
-
-    Step 2 is a grouped max, so no provider's manifests need to sit in one task.
+    ``keep`` tests the flag of each provider's newest upload only, so an older
+    upload never stands in for a newer one.  Rows are counted per raw output key.
     """
-    value = (flag_value if flag_value is not None else F.col(flag)).alias(flag)
-    grouped = t.manifests.groupBy(
-        "provider_id", value, "operator_version", "cluster_id", "creation_datetime"
-    ).agg(F.max("assembly_id").alias("assembly_id"))
     c = F.col
-    newest = latest_per_key(
-        grouped,
-        ["provider_id"],
-        [c("creation_datetime").isNull(), c("creation_datetime"), c("assembly_id"),
-         c(flag), c("operator_version"), c("cluster_id")],
-        ["assembly_id", flag, "operator_version", "cluster_id"],
-    ).where(keep(c(flag)))
+    newest = newest_uploads(t).select("provider_id", f"{flag}.*").withColumnRenamed("flag", flag).where(keep(c(flag)))
     prov = t.providers.select(
         c("uuid").alias("p_uuid"), c("type").alias("p_type"), c("customer_id").alias("p_customer_id")
     )
@@ -90,10 +68,7 @@ def count_errored_clusters(t: Tables, p: RunParams) -> DataFrame:
     object counts).  Errors are compared as JSON values, so texts differing
     only in key order or spacing are one group, and text that is not JSON counts
     as it stands; the account is not relabelled."""
-    return latest_upload_counts(
-        t, "operator_errors", lambda f: f.isNotNull(),
-        flag_value=F.coalesce(canonical_json("operator_errors"), "operator_errors"), relabel_account=False,
-    )
+    return latest_upload_counts(t, "operator_errors", lambda f: f.isNotNull(), relabel_account=False)
 
 
 def cust_providers(t: Tables, p: RunParams) -> DataFrame:
@@ -105,11 +80,7 @@ def cust_providers(t: Tables, p: RunParams) -> DataFrame:
         F.col("org_id").alias("c_org_id"),
     )
     links = t.sources.select(F.col("provider_uuid").alias("linked_uuid"))
-    newest = newest_by_time(
-        t.manifests, "provider_id", "creation_datetime", ["id"],
-        ["assembly_id", "cluster_id", "operator_airgapped", "operator_version",
-         "completed_datetime"],
-    ).withColumnRenamed("provider_id", "m_provider_id").withColumnRenamed("cluster_id", "m_cluster_id")
+    newest = newest_uploads(t).select(F.col("provider_id").alias("m_provider_id"), "by_time.*").withColumnRenamed("cluster_id", "m_cluster_id")
     rows = (
         t.providers.join(ext, F.col("customer_id") == ext["c_id"], "inner")
         .join(links, F.col("uuid") == links["linked_uuid"], "inner")

@@ -33,7 +33,6 @@ from costlens.operators.calendar import fill_calendar, month_window
 from costlens.operators.cohorts import eligible_tenants
 from costlens.operators.currency import convert_currency
 from costlens.operators.misc import pseudonymize
-from costlens.session import checkpoint_dir
 from costlens.sources.tables import Tables, scan_tenant_tables
 
 # ---------------------------------------------------------------------------
@@ -275,12 +274,11 @@ def cluster_capacity_daily(t: Tables, p: RunParams) -> DataFrame:
     line without a rate type.  Storage GB is a claim's peak GB-month times the
     days in that month, and stands beside every architecture of the day.
 
-    The usage lines are read once; their daily peaks are checkpointed, because
-    all three parts start from them.
+    The usage lines are read once; their daily peaks are staged, because all
+    three parts start from them.
     """
     usage = scan_tenant_tables(_window(t.ocp_usage, p), _staging_tenants(t, p, distinct=False))
-    checkpoint_dir(usage.sparkSession)
-    peaks = _usage_peaks(usage).checkpoint()
+    peaks = t.staged(_usage_peaks(usage), "usage_peaks")
 
     stored = F.col("architecture")
     inventory = t.cluster_inventory.where(F.col("resource_type") == "node").select(
@@ -311,11 +309,9 @@ class KeyMetricsStaging:
     """The three daily staging tables of one run.
 
     Each feeds both a monthly report and the fleet totals, so with ``reuse``
-    it is persisted on first use as a reliable checkpoint in the session's
-    shared checkpoint folder.  The staging is small (tenants x days) while
-    recomputing it means rescanning the largest tables; a checkpoint, unlike
-    cached blocks, survives the loss of the executors that computed it and
-    cuts the lineage the consumers carry.
+    it is written on first use and read back (:meth:`Tables.staged`).  The
+    staging is small (tenants x days) while recomputing it means rescanning the
+    largest tables.
     """
 
     tables: Tables
@@ -323,27 +319,26 @@ class KeyMetricsStaging:
     # Persist only when more than one consumer reads the staging.
     reuse: bool = True
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.reuse:
-            return df
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return self.tables.staged(df, name) if self.reuse else df
 
     @cached_property
     def cloud(self) -> DataFrame:
-        return self._keep(cloud_costs_daily(self.tables, self.params))
+        return self._keep(cloud_costs_daily(self.tables, self.params), "cloud")
 
     @cached_property
     def cluster_costs(self) -> DataFrame:
-        return self._keep(cluster_costs_daily(self.tables, self.params))
+        return self._keep(cluster_costs_daily(self.tables, self.params), "cluster_costs")
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return self._keep(cluster_capacity_daily(self.tables, self.params))
+        return self._keep(cluster_capacity_daily(self.tables, self.params), "capacity")
 
     def release(self) -> None:
+        """Delete the staging; call it when all that reads it is written."""
         for name in ("cloud", "cluster_costs", "capacity"):
             self.__dict__.pop(name, None)
+        self.tables.release_staged()
 
 
 # ---------------------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costlens.config import RunParams
 from costlens.functions.columns import ts_lit
-from costlens.plans.health import latest_manifest_by_id
+from costlens.plans.uploads import newest_uploads
 from costlens.sources.tables import Tables
 
 
@@ -22,10 +22,10 @@ def provider_health_status(t: Tables, p: RunParams) -> DataFrame:
     links = t.sources.groupBy(F.col("provider_uuid").alias("l_uuid")).agg(
         F.count(F.lit(1)).alias("source_count")
     )
-    latest = latest_manifest_by_id(t.manifests).select(
+    latest = newest_uploads(t).select(
         F.col("provider_id").alias("m_provider_id"),
-        F.col("id").alias("latest_manifest_id"),
-        F.col("completed_datetime").alias("latest_completed"),
+        F.col("by_id.id").alias("latest_manifest_id"),
+        F.col("by_id.completed_datetime").alias("latest_completed"),
     )
     cust = t.customers.select(F.col("id").alias("c_id"))
     prov = t.providers.join(cust, t.providers["customer_id"] == cust["c_id"], "left_semi")

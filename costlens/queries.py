@@ -27,19 +27,22 @@ from costlens.operators.misc import pseudonymize as _pseudonymize
 from costlens.plans import (
     accounts,
     adoption,
+    chargeback,
     cost_breakdown,
     cost_models,
     deliveries,
     fleet,
     health,
     key_metrics,
+    outliers,
     status,
     suite,
     tags,
     usage,
+    versions,
 )
 from costlens.session import run_folder, stable_folder
-from costlens.sinks import files
+from costlens.sinks import files, node_summaries
 from costlens.sinks.history import read_history
 from costlens.sinks.history import upsert_history as _upsert_history
 from costlens.sources.tables import Tables
@@ -158,11 +161,37 @@ def published_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return totals
 
 
+def project_chargeback_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly charges of every cluster's projects; fails if a cluster's don't
+    add up to its cost."""
+    t, p = _ctx(spark, root)
+    path = f"{run_folder(spark, 'project_chargeback_monthly')}/charges"
+    chargeback.project_chargeback_monthly(t, p).write.parquet(path)
+    charges = spark.read.parquet(path)
+    wrong = chargeback.unbalanced_clusters(charges).first()
+    if wrong:
+        raise ValueError(f"charges don't add up to the cluster's cost: {wrong}")
+    return charges
+
+
+cost_outliers_daily = _report(outliers.cost_outliers_daily)
+
+
+def active_nodes_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct nodes of each tenant over every range of months, within about
+    two percent, from one stored summary per tenant and month."""
+    t, _ = _ctx(spark, root)
+    path = f"{run_folder(spark, 'active_nodes_by_range')}/summaries"
+    node_summaries.store_node_summaries(t.ocp_usage, path)
+    return node_summaries.nodes_by_range(spark, path)
+
+
 # ---- single customers and providers ------------------------------------------
 customer_profile = _report(accounts.customer_profile)
 linked_customers = _report(accounts.linked_customers)
 provider_outages = _report(deliveries.provider_outages)
 provider_retention = _report(deliveries.provider_retention)
+operator_version_history = _report(versions.operator_version_history)
 
 # ---- monthly key metrics ------------------------------------------------------
 customer_km_cloud_costs = _report(key_metrics.customer_km_cloud_costs)
@@ -193,6 +222,7 @@ def customer_km_totals(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "customer_km_totals")
     history = f"{work}/history"
     _upsert_history(spark, history, key_metrics.fleet_totals_daily(t, p))
+    t.release_staged()
     return key_metrics.monthly_totals(read_history(spark, history))
 
 
@@ -217,6 +247,7 @@ def upsert_history(spark: SparkSession, root: str) -> DataFrame:
     prior = p.replace(as_of=p.as_of - dt.timedelta(days=31))
     _upsert_history(spark, history, key_metrics.fleet_totals_daily(t, prior))
     _upsert_history(spark, history, key_metrics.fleet_totals_daily(t, p))
+    t.release_staged()
     return read_history(spark, history)
 
 

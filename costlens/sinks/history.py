@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from costlens.plans.key_metrics import TOTAL_MEASURES, _measure_type
+from costlens.session import file_system
 
 MONTH = "month"
 
@@ -36,13 +37,8 @@ def history_schema() -> StructType:
     return StructType(fields)
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath)
 
 
@@ -59,12 +55,12 @@ def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
 
 def _finish_earlier_merge(spark: SparkSession, path: str) -> None:
     """Swap in a complete staging copy that a run left behind when it died."""
-    fs, pattern = _fs(spark, f"{path.rstrip('/')}_staging_*")
+    fs, pattern = file_system(spark, f"{path.rstrip('/')}_staging_*")
     for found in fs.globStatus(pattern) or []:
         staging = found.getPath().toString()
         if _exists(spark, f"{staging}/_SUCCESS") and not _exists(spark, f"{staging}/_APPLIED"):
             _swap_in(spark, staging, path)
-            fs.create(_fs(spark, f"{staging}/_APPLIED")[1]).close()
+            fs.create(file_system(spark, f"{staging}/_APPLIED")[1]).close()
 
 
 def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
@@ -86,5 +82,5 @@ def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
     _swap_in(spark, staging, path)
-    fs, jstaging = _fs(spark, staging)
+    fs, jstaging = file_system(spark, staging)
     fs.delete(jstaging, True)

@@ -89,6 +89,8 @@ TAG_SUMMARIES = _schema(
     ("key", S), ("values", ArrayType(S, True)),
 )
 
+CUSTOMER_NOTES = _schema(("note_id", L), ("customer_id", L), ("written_timestamp", TS), ("note", S))
+
 TABLES: dict[str, StructType] = {
     "customers": CUSTOMERS,
     "users": USERS,
@@ -103,6 +105,7 @@ TABLES: dict[str, StructType] = {
     "report_periods": REPORT_PERIODS,
     "cluster_inventory": CLUSTER_INVENTORY,
     "tag_summaries": TAG_SUMMARIES,
+    "customer_notes": CUSTOMER_NOTES,
 }
 
 TENANT_TABLES = (

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.session import file_system, run_folder
 from costlens.sources.schemas import TABLES
 
 
@@ -60,6 +61,7 @@ class Tables:
         # run that reads one cohort from many reports computes it once.
         self.keep_shared = False
         self._shared: dict = {}
+        self._staged: list[str] = []
         self._lock = threading.Lock()
         use_utc(spark)
 
@@ -81,6 +83,26 @@ class Tables:
                     df.unpersist()
             self._shared.clear()
 
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to the shared work folder and read back.
+
+        Unlike cached blocks, the copy survives the loss of the executors that
+        computed it, and its readers carry none of its lineage.
+        """
+        path = f"{run_folder(self.spark, 'staging')}/{name}"
+        df.write.parquet(path)
+        with self._lock:
+            self._staged.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def release_staged(self) -> None:
+        """Delete the staged copies, once everything that reads them is written."""
+        with self._lock:
+            paths, self._staged = self._staged, []
+        for path in paths:
+            fs, jpath = file_system(self.spark, path)
+            fs.delete(jpath.getParent(), True)
+
     # Shared tables -------------------------------------------------------
     @cached_property
     def customers(self) -> DataFrame:
@@ -131,6 +153,10 @@ class Tables:
     def cluster_inventory(self) -> DataFrame:
         return self.table("cluster_inventory")
 
+    @cached_property
+    def customer_notes(self) -> DataFrame:
+        return self.table("customer_notes")
+
     @cached_property
     def tag_summaries(self) -> DataFrame:
         return self.table("tag_summaries")

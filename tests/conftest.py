@@ -8,7 +8,7 @@ from costlens.session import RECOMMENDED_CONF
 
 TABLES = [
     "customers", "users", "providers", "sources", "manifests", "exchange_rates", "exchange_rate_history", "cloud_costs",
-    "ocp_usage", "cost_models", "report_periods", "cluster_inventory", "tag_summaries",
+    "ocp_usage", "cost_models", "report_periods", "cluster_inventory", "tag_summaries", "customer_notes",
 ]
 
 
