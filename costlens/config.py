@@ -42,6 +42,8 @@ class RunParams:
     as_of: dt.datetime = dt.datetime(2024, 1, 30, 12, 0, 0, tzinfo=UTC)
     # E-mail domain of the service operator's own staff.
     house_domain: str = "house.example"
+    # Organisations that left and whose data has to go.
+    departed_orgs: tuple[str, ...] = ("11000004", "11000007")
     # Organisations excluded from the external customer cohort.
     excluded_orgs: tuple[str, ...] = ("11000004", "11000007")
     # Tenants excluded from the key-metrics pipelines.
@@ -111,6 +113,7 @@ class RunParams:
         "as_of": ("costlens.asOf", _parse_ts),
         "house_domain": ("costlens.houseDomain", str),
         "excluded_orgs": ("costlens.excludedOrgs", _split),
+        "departed_orgs": ("costlens.departedOrgs", _split),
         "excluded_tenants": ("costlens.excludedTenants", _split),
         "tenant_prefixes": ("costlens.tenantPrefixes", _split),
         "namespace": ("costlens.namespace", str),

@@ -34,6 +34,7 @@ from costlens.plans import (
     fleet,
     health,
     key_metrics,
+    offboarding,
     outliers,
     status,
     suite,
@@ -193,6 +194,22 @@ provider_outages = _report(deliveries.provider_outages)
 provider_retention = _report(deliveries.provider_retention)
 operator_version_history = _report(versions.operator_version_history)
 
+
+def customer_offboarding(spark: SparkSession, root: str) -> DataFrame:
+    """Write a copy of every table without the customers that left and report
+    what went.  Fails unless all rows are accounted for and none is left over."""
+    t, p = _ctx(spark, root)
+    work = run_folder(spark, "customer_offboarding")
+    offboarding.write_without(t, p.departed_orgs, f"{work}/tables")
+    offboarding.removal_counts(t, p.departed_orgs).write.parquet(f"{work}/removed")
+    removed = spark.read.parquet(f"{work}/removed")
+    cleaned = Tables(spark, f"{work}/tables")
+    left = {r.table_name: r for r in offboarding.removal_counts(cleaned, p.departed_orgs).collect()}
+    for row in removed.collect():
+        if row.removed_rows + row.kept_rows != t.table(row.table_name).count() or (0, row.kept_rows) != left[row.table_name][1:]:
+            raise ValueError(f"rows removed and kept don't add up: {row}, then {left[row.table_name]}")
+    return removed
+
 # ---- monthly key metrics ------------------------------------------------------
 customer_km_cloud_costs = _report(key_metrics.customer_km_cloud_costs)
 customer_km_openshift_costs = _report(key_metrics.customer_km_openshift_costs)

@@ -37,7 +37,7 @@ def history_schema() -> StructType:
     return StructType(fields)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = file_system(spark, path)
     return fs.exists(jpath)
 
@@ -47,40 +47,44 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(history_schema()).parquet(path).drop(MONTH)
 
 
-def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
-    staged = spark.read.schema(history_schema()).parquet(staging)
+def _swap_in(spark: SparkSession, staging: str, path: str, schema: StructType) -> None:
+    staged = spark.read.schema(schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
 
 
-def _finish_earlier_merge(spark: SparkSession, path: str) -> None:
+def finish_earlier_swap(spark: SparkSession, path: str, schema: StructType) -> None:
     """Swap in a complete staging copy that a run left behind when it died."""
     fs, pattern = file_system(spark, f"{path.rstrip('/')}_staging_*")
     for found in fs.globStatus(pattern) or []:
         staging = found.getPath().toString()
-        if _exists(spark, f"{staging}/_SUCCESS") and not _exists(spark, f"{staging}/_APPLIED"):
-            _swap_in(spark, staging, path)
+        if exists(spark, f"{staging}/_SUCCESS") and not exists(spark, f"{staging}/_APPLIED"):
+            _swap_in(spark, staging, path, schema)
             fs.create(file_system(spark, f"{staging}/_APPLIED")[1]).close()
 
 
+def swap_staged_months(spark: SparkSession, path: str, months: DataFrame, schema: StructType) -> None:
+    """Replace whole months of the table at ``path`` by those of ``months``, which may read it."""
+    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+    months.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
+    _swap_in(spark, staging, path, schema)
+    fs, jstaging = file_system(spark, staging)
+    fs.delete(jstaging, True)
+
+
 def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
     """Merge daily totals into the history at ``path`` (created if absent)."""
     cols = ["date", *TOTAL_MEASURES]
     upd = updates.where(F.col("date").isNotNull()).select(
         *cols, F.date_format("date", "yyyy-MM").alias(MONTH)
     )
-    if not _exists(spark, path):
+    if not exists(spark, path):
         # First run: nothing to merge with, write the history directly.
         upd.write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return
-    _finish_earlier_merge(spark, path)
+    finish_earlier_swap(spark, path, history_schema())
     old = spark.read.schema(history_schema()).parquet(path)
     touched = upd.select(MONTH).distinct()
     old_touched = old.join(touched, MONTH, "left_semi")
     kept = old_touched.join(upd.select("date"), "date", "left_anti")
-    merged = kept.unionByName(upd)
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(MONTH).parquet(staging)
-    _swap_in(spark, staging, path)
-    fs, jstaging = file_system(spark, staging)
-    fs.delete(jstaging, True)
+    swap_staged_months(spark, path, kept.unionByName(upd), history_schema())
