@@ -448,3 +448,14 @@ def daily_cloud_cost_stream(spark: SparkSession, root: str) -> DataFrame:
                                         file_glob=glob)
         q.awaitTermination()
     return jobs.read_daily_cloud_cost(spark, f"{work}/out", t.exchange_rates)
+
+
+def spend_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the cost lines, stop, restart on the same checkpoint, and return
+    the spending alerts that stand."""
+    t, _ = _ctx(spark, root)
+    work = run_folder(spark, "spend_alerts_stream")
+    source, glob = _stream_source(spark, root, "cloud_costs")
+    for _ in range(2):
+        jobs.start_spend_alerts(spark, source, f"{work}/out", f"{work}/checkpoint", t.exchange_rates, file_glob=glob).awaitTermination()
+    return jobs.read_spend_alerts(spark, f"{work}/out", t.exchange_rates)

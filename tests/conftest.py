@@ -23,6 +23,7 @@ def spark():
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("costlens-tests")
+        .config("spark.driver.memory", "4g")  # the driver is the only executor here
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

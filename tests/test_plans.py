@@ -11,7 +11,7 @@ WRITING = {
     "run_report_suite", "key_metrics_refresh", "upsert_history", "customer_km_totals", "export_csv",
     "csv_to_parquet", "export_snapshot", "manifest_progress_stream", "daily_cloud_cost_stream",
     "published_cost_reconciliation", "project_chargeback_monthly",
-    "active_nodes_by_range", "customer_offboarding",
+    "active_nodes_by_range", "customer_offboarding", "spend_alerts_stream",
 }
 READ_ONLY = sorted(
     name for name in dir(queries)
