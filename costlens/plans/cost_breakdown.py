@@ -75,10 +75,11 @@ def cost_restatement_monthly(t: Tables, p: RunParams) -> DataFrame:
         F.sum("cost").cast("double").alias("cost"), F.count(F.lit(1)).alias("lines"))
     history = t.exchange_rate_history.dropDuplicates(["currency_type", "effective_date"])
     until = F.lead("effective_date").over(Window.partitionBy("currency_type").orderBy("effective_date"))
-    history = history.select("currency_type", "effective_date", F.col("exchange_rate").alias("daily_rate"), until.alias("until"))
-    priced = lines.join(
-        history, (F.col("code") == F.col("currency_type")) & (F.col("usage_start") >= F.col("effective_date"))
-        & (F.col("until").isNull() | (F.col("usage_start") < F.col("until"))), "left").join(
+    # A row per currency and day: lines then meet one rate each, not all of their currency.
+    last = F.greatest("effective_date", F.coalesce(F.date_sub(until, 1), t.cloud_costs.select(F.max("usage_start")).scalar(), F.col("effective_date")))
+    history = history.withColumn("last", last).select(
+        "currency_type", F.explode(F.sequence("effective_date", "last")).alias("rate_day"), F.col("exchange_rate").alias("daily_rate"))
+    priced = lines.join(history, (F.col("code") == F.col("currency_type")) & (F.col("usage_start") == F.col("rate_day")), "left").join(
         rate_lookup(t.exchange_rates), F.col("code") == F.col("_currency_key"), "left")
     both = F.col("daily_rate").isNotNull() & F.col("_rate").isNotNull()
     at = lambda rate: F.sum(F.when(both, F.col("cost") / F.col(rate).cast("double")))

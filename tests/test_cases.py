@@ -237,6 +237,20 @@ def test_cpu_distribution_counts_rows_and_inactive_is_zero(spark, root):
             got["count_inactive_cost_models_cpu_distribution"]) == (2, 2, 0)
 
 
+def test_each_cost_model_feature_counts_mapped_models_only(spark, root):
+    model = dict(tenant="acct1", name="m", source_type="AWS", created_timestamp=ts_("2024-01-01 00:00:00"), rates="[]", markup="{}", currency="usd")
+    tagged, plain = '[{"metric": {}, "tag_rates": [1]}]', '[{"metric": {}}]'
+    write_tables(spark, root, customers=[customer(1, "acct1")], users=[user("u", "x@a.example", 1)],
+                 providers=[provider("p1", 1), provider("p2", 1)],
+                 cost_models=[dict(model, uuid="m1", rates=tagged, distribution="memory", markup='{"value": 3}', provider_uuids=["p1"]),
+                              dict(model, uuid="m2", source_type="OCP", rates=plain, distribution="memory", markup='{"value": 3}', provider_uuids=["p2"]),
+                              dict(model, uuid="m3", rates=tagged, distribution="cpu", markup='{"value": 3}', provider_uuids=[])])
+    got = rows(queries.cust_cost_model_counts_report(spark, root))[0]
+    counts = {name: tuple(got[f"count_{state}_cost_models_{name}"] for state in ("total", "active", "inactive"))
+              for name in ("with_tag_rates", "cpu_distribution", "memory_distribution", "with_cloud_markup")}
+    assert counts == {"with_tag_rates": (1, 1, 0), "cpu_distribution": (0, 0, 0), "memory_distribution": (1, 1, 0), "with_cloud_markup": (1, 1, 0)}
+
+
 def test_later_days_add_rows_only_for_convertible_or_charged_lines(spark, root):
     from tests.fixtures import ts
     model = dict(tenant="acct1", uuid="m1", name="m", source_type="OCP", created_timestamp=ts("2024-01-01 00:00:00"),
