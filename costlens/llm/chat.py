@@ -19,7 +19,6 @@ from costlens.llm.rows import doc_struct
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS = "array<struct<role: string, text: string>>"
-OUTLINE_CHARS = 10_000_000  # longer outlines must parse
 _MALFORMED = "_malformed"
 
 
@@ -71,20 +70,26 @@ LAYOUTS = (
 
 
 def outline(record: Column) -> Column:
-    """A JSON text with its string values emptied and equal neighbours in a list given once."""
+    """A JSON text without its values: strings emptied, numbers zero, and each
+    kind of object in a list of plain objects given once, however long the list."""
     string = r'(?:[^"\\]++|\\.)*+'
     emptied = F.regexp_replace(record, rf'(?s)("{string}"\s*+:)|("){string}(")', "$1$2$3")
-    return F.regexp_replace(emptied, r"(\{[^{}]*+\})(?:\s*+,\s*+\1)++(?=\s*+[,\]])", "$1")
+    emptied = F.regexp_replace(emptied, r'"(\s*+:\s*+)-?+[0-9][0-9.eE+-]*+', '"$1 0')
+    plain = r"\{[^{}\[\]]*+\}"
+    once = lambda part: F.concat(F.lit("["), F.array_join(F.array_distinct(F.regexp_extract_all(part, F.lit(f"({plain})"), 1)), ","), F.lit("]"))
+    parts = F.split(emptied, r"(?=\[)|(?<=\])", -1)
+    return F.array_join(F.transform(parts, lambda part: F.when(
+        part.rlike(rf"^\[\s*+{plain}(?:\s*+,\s*+{plain})*+\s*+\]$"), once(part)).otherwise(part)), "")
 
 
 def shape(record: Column) -> Column:
-    """The nested field names of a JSON text, sorted and without value types.
+    """The nested field names of a JSON text, sorted and without value types;
+    null if it is not JSON.
 
     They are read from its outline, as a parsed value has a size limit that
-    long texts or many turns would pass.  An outline beyond it is an error.
+    long texts or many turns would pass.
     """
-    fields = outline(record)
-    schema = F.schema_of_variant(F.when(F.length(fields) > OUTLINE_CHARS, F.parse_json(fields)).otherwise(F.try_parse_json(fields)))
+    schema = F.schema_of_variant(F.try_parse_json(outline(record)))
     lists = F.regexp_replace(schema, r": ARRAY<OBJECT<", ".ARRAY<OBJECT<")
     return F.regexp_replace(F.regexp_replace(lists, r": [A-Z]+(\([0-9, ]+\))?", ""), ", ", ",")
 
