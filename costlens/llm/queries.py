@@ -26,7 +26,7 @@ from costlens.llm.simhash import near_duplicates
 from costlens.llm.token_sections import line_lengths, section_tokens
 from costlens.llm.vector_codes import vector_codes
 from costlens.llm.vector_search import nearest_vectors
-from costlens.llm.warc import index_entries, read_warc, write_index, write_warc
+from costlens.llm.warc import find_entries, read_records, write_index, write_warc
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,13 +93,10 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive all pages, index the archives, and list every capture found through the index."""
-    archive, index = scratch_path(spark, "warc"), scratch_path(spark, "warc-index")
-    write_warc(read_table(spark, root, "pages"), archive)
-    captures = stored(read_warc(spark, archive), "captures")
-    write_index(captures, index)
-    entries = index_entries(spark, index).select("url_key", F.col("file").alias("in_file"), F.col("offset").alias("at"))
-    found = entries.join(captures, (F.col("in_file") == F.col("file")) & (F.col("at") == F.col("offset")))
+    """Archive all pages, index the archives, and look every URL up to read its records back."""
+    pages, index = read_table(spark, root, "pages"), scratch_path(spark, "warc-index")
+    write_index(write_warc(pages, scratch_path(spark, "warc")), index)
+    found = read_records(find_entries(spark, index, pages))
     return found.select("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to", "url_key")
 
 

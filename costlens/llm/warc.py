@@ -1,10 +1,13 @@
 """WARC archives of pages, with duplicates as revisits and a two-level index.
 
-Archives are ordinary ``.warc.gz`` data: each record is compressed on its own,
-so it can be read by offset and length.  The index sorts captures by reversed
-host, keeps them in compressed blocks, and lists the first key of each block in
-a small directory.  A lookup searches the directory, reads the blocks that can
-hold the key, searches those, and then reads only the records it found.
+Archives are ordinary ``.warc.gz`` files: each record is a gzip member of its
+own, so it can be read by offset and length.  The index sorts captures by
+reversed host, keeps them in compressed blocks, and knows the first and last
+key of each block.  A lookup searches these keys, opens the blocks that can
+hold a key, searches those, and then reads only the records it found.
+
+Tasks write and read archives themselves, through Arrow's file systems: the
+folder has to be a mounted, HDFS, S3, Google or Azure path.
 """
 
 from __future__ import annotations
@@ -12,33 +15,42 @@ from __future__ import annotations
 import base64
 import bisect
 import hashlib
+import itertools
+import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.scratch import stored
+from costlens.session import file_system
 
-_MEMBER_BYTES = 8 << 20
-# Every gzip member under 16 MiB ends in a zero byte, the top of its length.
-# The text writer supplies it as the line end, which puts raw bytes end to end.
-_LINE_END = "\x00"
-CAPTURE = "type string, page_id long, refers_to long, url string, payload_bytes long, payload_digest string, offset long, length long"
-CAPTURES = pa.schema([(n, {"string": pa.string(), "long": pa.int64()}[t]) for n, t in
-                      (f.split() for f in f"file string, {CAPTURE}".split(", "))])
-ENTRY = "url_key string, file string, offset long, length long"
+FILE_BYTES = 1 << 30       # an archive that has grown this long is followed by a new one
+_READ_BYTES = 8 << 20      # neighbouring records are read together up to this size
+LISTED = "url string, file string, offset long, length long"
+CAPTURE = "url_key string, url string, type string, page_id long, refers_to long, payload_bytes long, payload_digest string"
+_ARROW = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
 
 
-def gzip_members(data: bytes) -> bytes:
-    """``data`` as gzip members of bounded length."""
-    parts = []
-    for at in range(0, max(len(data), 1), _MEMBER_BYTES):
-        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-        parts.append(packer.compress(data[at:at + _MEMBER_BYTES]) + packer.flush())
-    return b"".join(parts)
+def _arrow_schema(columns: str) -> pa.Schema:
+    return pa.schema([(name, _ARROW[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
+
+def store(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Spark path, and the path in it."""
+    parts = urlsplit(path)
+    if parts.scheme in ("", "file"):
+        return fs.LocalFileSystem(), parts.path
+    return fs.FileSystem.from_uri(parts._replace(scheme={"s3a": "s3", "s3n": "s3"}.get(parts.scheme, parts.scheme)).geturl())
+
+
+def target_uri(url: str | None) -> str:
+    """The URL as a record states it."""
+    return "".join(c for c in url or "about:blank" if c not in "\r\n")
 
 
 def sha1_base32(data: bytes) -> str:
@@ -48,11 +60,10 @@ def sha1_base32(data: bytes) -> str:
 def record(kind: str, page: int | None, refers_to: int | None, url: str | None, html: bytes, digest: str, date: str) -> bytes:
     """One WARC record; a revisit leaves the payload to the record it names."""
     name = lambda i: f"<urn:page:{'' if i is None else i}>"
-    target = "".join(c for c in url or "about:blank" if c not in "\r\n")
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
     block = head + (html if kind == "response" else b"")
     fields = {
-        "WARC-Type": kind, "WARC-Record-ID": name(page), "WARC-Date": date, "WARC-Target-URI": target,
+        "WARC-Type": kind, "WARC-Record-ID": name(page), "WARC-Date": date, "WARC-Target-URI": target_uri(url),
         "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
     }
@@ -69,13 +80,18 @@ def _digests(html: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
-               min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one record per page to gzip-compressed archives under ``path``.
+               min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Write one record per page to ``.warc.gz`` files in the new folder ``path``.
+
+    Returns where each record lies: ``url``, ``file``, ``offset``, ``length``.
 
     Of pages with equal payloads of ``min_bytes`` or more, the one with the
     largest key is the response and the others revisit it; repeated rows of
     that page are responses too.  A null page is an empty payload; without any
     key in a group all its pages are responses.
+
+    Every attempt of a task writes files of its own.  Those of attempts that
+    failed are in no listing, and are deleted at the end.
     """
     rows = pages.select(F.col(key).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
                         F.arrow_udf(_digests, "string")(F.col(html)).alias("digest"))
@@ -84,16 +100,40 @@ def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "ur
         F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     rows = rows.join(stored(shared, "shared-payloads"), F.col("digest") == F.col("shared"), "left")
 
-    def records(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in columns:
-            out = []
-            for page, target, text, digest, holder in zip(*[c.to_pylist() for c in batch]):
-                kind = "response" if holder is None or page == holder else "revisit"
-                out.append(gzip_members(record(kind, page, holder, target, (text or "").encode(), digest, date))[:-1])
-            yield pa.array(out, pa.binary())
-
-    member = F.arrow_udf(records, "binary")("page_id", "url", "html", "digest", "holder")
-    rows.select(member.cast("string").alias("value")).write.option("lineSep", _LINE_END).text(path)
+    def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        where, folder = store(path)
+        where.create_dir(folder, recursive=True)
+        out, name, at = None, "", 0
+        try:
+            for batch in batches:
+                listed = []
+                for page, target, text, digest, holder in zip(*[c.to_pylist() for c in batch.columns]):
+                    if out is None or at >= file_bytes:
+                        if out:
+                            out.close()
+                        name, at = f"{uuid.uuid4().hex}.warc.gz", 0
+                        out = where.open_output_stream(f"{folder}/{name}", compression=None)
+                    kind = "response" if holder is None or page == holder else "revisit"
+                    data = zlib.compress(record(kind, page, holder, target, (text or "").encode(), digest, date), 6, 31)
+                    out.write(data)
+                    listed.append({"url": target_uri(target), "file": name, "offset": at, "length": len(data)})
+                    at += len(data)
+                yield pa.RecordBatch.from_pylist(listed, _arrow_schema(LISTED))
+        finally:
+            if out:
+                out.close()
+
+    listing = stored(rows.select("page_id", "url", "html", "digest", "holder").mapInArrow(archive, LISTED), "warc-listing")
+    _delete_unlisted(listing, path)
+    return listing.withColumn("file", F.concat(F.lit(f"{path.rstrip('/')}/"), "file"))
+
+
+def _delete_unlisted(listing: DataFrame, path: str) -> None:
+    files, jpath = file_system(listing.sparkSession, path)
+    named = {r.file for r in listing.select("file").distinct().collect()}
+    for found in files.listStatus(jpath) if files.exists(jpath) else []:
+        if found.getPath().getName().endswith(".warc.gz") and found.getPath().getName() not in named:
+            files.delete(found.getPath(), False)
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
@@ -103,53 +143,55 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
-def _members(content: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    """Offset, length and data of each record of an archive."""
-    at, start, data = 0, 0, b""
-    while at < len(content):
-        unpack = zlib.decompressobj(31)
-        part, fed = [], at
-        while not unpack.eof:
-            part.append(unpack.decompress(content[fed:fed + (1 << 20)]))
-            fed = min(fed + (1 << 20), len(content))
-        at, data = fed - len(unpack.unused_data), data + b"".join(part)
-        head, found, _ = data.partition(b"\r\n\r\n")
-        size = int(head.rpartition(b"Content-Length: ")[2].split(b"\r\n")[0])
-        if found and len(data) == len(head) + 4 + size + 4:
-            yield start, at - start, data
-            start, data = at, b""
-
-
 def _page(name: str | None) -> int | None:
     digits = (name or "").removeprefix("<urn:page:").removesuffix(">")
     return int(digits) if digits else None
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The captures in the archives under ``path``: what each record says, its
-    ``file``, ``offset`` and ``length``.
+def read_records(entries: DataFrame, payloads: bool = False) -> DataFrame:
+    """The records at ``file``, ``offset`` and ``length``, by range reads in tasks.
 
-    Length and digest of a response are those of the payload read; a revisit
-    states the ones it was written with.
+    Returns ``url_key`` as given and what each record says; with ``payloads``
+    also the ``payload`` (null for a revisit).  Length and digest of a response
+    are those of the payload read; a revisit states the ones it was written with.
     """
-
-    def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = CAPTURE + (", payload binary" if payloads else "")
+
+    def capture(url: str, data: bytes) -> dict:
+        fields, payload = parse_record(data)
+        whole = fields["WARC-Type"] == "response"
+        stated = data.partition(b"\r\n\r\n")[2].partition(b"\r\n\r\n")[0].rpartition(b"Content-Length: ")[2]
+        return {"url_key": url, "url": fields["WARC-Target-URI"], "type": fields["WARC-Type"], "page_id": _page(fields["WARC-Record-ID"]),
+                "refers_to": _page(fields.get("WARC-Refers-To")), "payload_bytes": len(payload) if whole else int(stated),
+                "payload_digest": sha1_base32(payload) if whole else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                "payload": payload if payloads and whole else None}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch["path"], batch["content"]):
-                rows = []
-                for offset, length, data in _members(memoryview(content.as_buffer())):
-                    fields, payload = parse_record(data)
-                    whole = fields["WARC-Type"] == "response"
-                    stated = data.partition(b"\r\n\r\n")[2].partition(b"\r\n\r\n")[0].rpartition(b"Content-Length: ")[2]
-                    rows.append({
-                        "file": file.as_py(), "type": fields["WARC-Type"], "page_id": _page(fields["WARC-Record-ID"]),
-                        "refers_to": _page(fields.get("WARC-Refers-To")), "url": fields["WARC-Target-URI"],
-                        "payload_bytes": len(payload) if whole else int(stated), "offset": offset, "length": length,
-                        "payload_digest": sha1_base32(payload) if whole else fields["WARC-Payload-Digest"].removeprefix("sha1:")})
-                yield pa.RecordBatch.from_pylist(rows, CAPTURES)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(captures, f"file string, {CAPTURE}")
+            rows = list(zip(*[c.to_pylist() for c in batch.columns]))
+            for name, in_file in itertools.groupby(rows, key=lambda r: r[1]):
+                where, path = store(name)
+                with where.open_input_file(path) as file:
+                    for run in _runs(in_file):
+                        start = run[0][2]
+                        data = file.read_at(run[-1][2] + run[-1][3] - start, start)
+                        found = [capture(url, zlib.decompress(data[at - start:at - start + n], 31)) for url, _, at, n in run]
+                        yield pa.RecordBatch.from_pylist(found, _arrow_schema(schema))
+
+    return entries.select("url_key", "file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions(
+        "file", "offset").mapInArrow(read, schema)
+
+
+def _runs(entries: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Entries that follow each other in their file, a few megabytes at a time."""
+    run: list[tuple] = []
+    for entry in entries:
+        if run and (entry[2] != run[-1][2] + run[-1][3] or entry[2] + entry[3] - run[0][2] > _READ_BYTES):
+            yield run
+            run = []
+        run.append(entry)
+    if run:
+        yield run
 
 
 def url_key(url: str) -> str:
@@ -162,9 +204,12 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
+_NO_BREAKS = str.maketrans("", "", "\t\n")
+
+
 def _keys(urls: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in urls:
-        yield pa.array([url_key(u or "") for u in batch.to_pylist()], pa.string())
+        yield pa.array([url_key(target_uri(u)).translate(_NO_BREAKS) for u in batch.to_pylist()], pa.string())
 
 
 def _blocks(lines_per_block: int):
@@ -188,71 +233,58 @@ def _blocks(lines_per_block: int):
     return run
 
 
-def write_index(captures: DataFrame, path: str, lines_per_block: int = 3000) -> DataFrame:
-    """Sort captures by URL key into blocks and write them; returns the directory.
-
-    The directory has a row per block: its first and last key and where it
-    lies.  Blocks are Parquet rows under ``path/blocks``, the directory under
-    ``path/directory``.  A key with very many captures fills many blocks.
-    """
-    spark = captures.sparkSession
-    keyed = captures.select(F.translate(F.arrow_udf(_keys, "string")("url"), "\t\n", "").alias("url_key"), "file", "offset", "length")
-    order = ["url_key", "file", "offset"]
-    blocks = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _blocks(lines_per_block), "first_key string, last_key string, block binary")
-    blocks.withColumn("block_id", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks")
-    directory = spark.read.parquet(f"{path}/blocks").select("first_key", "last_key", "block_id")
-    directory.write.parquet(f"{path}/directory")
-    return spark.read.parquet(f"{path}/directory")
-
-
-def _lines(block: bytes) -> list[list[str]]:
-    return [line.split("\t") for line in zlib.decompress(block).decode().split("\n")]
+def url_keys(urls: DataFrame, url: str = "url") -> DataFrame:
+    """``urls`` with the sort key of a URL as ``url_key``."""
+    return urls.withColumn("url_key", F.arrow_udf(_keys, "string")(url))
 
 
-def index_entries(spark: SparkSession, path: str) -> DataFrame:
-    """All captures the index lists: ``url_key``, ``file``, ``offset``, ``length``."""
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch["block"].to_pylist():
-                keys, files, offsets, lengths = zip(*_lines(block))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(files), pa.array(map(int, offsets)), pa.array(map(int, lengths))],
-                    ["url_key", "file", "offset", "length"])
-
-    return spark.read.parquet(f"{path}/blocks").select("block").mapInArrow(entries, ENTRY)
+def write_index(listing: DataFrame, path: str, lines_per_block: int = 3000) -> None:
+    """Sort records by URL key into compressed blocks and write them to ``path``.
 
-
-def _read_range(spark: SparkSession, file: str, offset: int, length: int) -> bytes:
-    where = spark._jvm.org.apache.hadoop.fs.Path(file)
-    stream = where.getFileSystem(spark._jsc.hadoopConfiguration()).open(where)
-    try:
-        stream.seek(offset)
-        return bytes(stream.readNBytes(length))
-    finally:
-        stream.close()
-
-
-def lookup(spark: SparkSession, index: str, url: str) -> list[tuple[dict[str, str], bytes]]:
-    """Header fields and payload of every record of one URL, by range reads."""
-    key = url_key(url)
-    holding = spark.read.parquet(f"{index}/directory").filter((F.col("first_key") <= key) & (F.col("last_key") >= key))
-    ids = [r.block_id for r in holding.select("block_id").collect()]
-    found = []
-    for row in spark.read.parquet(f"{index}/blocks").filter(F.col("block_id").isin(ids)).select("block").toLocalIterator():
-        lines = _lines(bytes(row.block))
-        at = bisect.bisect_left(lines, [key])
-        while at < len(lines) and lines[at][0] == key:
-            _, file, offset, length = lines[at]
-            found.append(parse_record(_gunzip(_read_range(spark, file, int(offset), int(length)))))
+    A row holds a block, its first and last key, and the ``part`` of the sorted
+    keys it belongs to.  A key with very many captures fills many blocks and parts.
+    """
+    order = ["url_key", "file", "offset"]
+    keyed = url_keys(listing).select(*order, "length")
+    keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _blocks(lines_per_block), "first_key string, last_key string, block binary").withColumn(
+        "part", F.spark_partition_id()).write.parquet(path)
+
+
+def _search(part: tuple, asked: pa.Table, blocks: pa.Table) -> pa.Table:
+    """Entries of the asked keys in one part: search the blocks' keys, then the blocks."""
+    directory = sorted(zip(*[blocks[c].to_pylist() for c in ("first_key", "last_key", "block")]), key=lambda b: b[:2])
+    lasts, found, opened = [b[1] for b in directory], [], (-1, [])
+    for key in sorted(asked["url_key"].to_pylist()):
+        at = bisect.bisect_left(lasts, key)
+        while at < len(directory) and directory[at][0] <= key:
+            if opened[0] != at:
+                opened = at, [line.split("\t") for line in zlib.decompress(directory[at][2]).decode().split("\n")]
+            lines = opened[1]
+            upto = start = bisect.bisect_left(lines, [key])
+            while upto < len(lines) and lines[upto][0] == key:
+                upto += 1
+            found += [{"url_key": k, "file": f, "offset": int(o), "length": int(n)} for k, f, o, n in lines[start:upto]]
             at += 1
-    return found
+    return pa.Table.from_pylist(found, _arrow_schema("url_key string, file string, offset long, length long"))
+
 
+def find_entries(spark: SparkSession, index: str, urls: DataFrame, url: str = "url") -> DataFrame:
+    """``url_key``, ``file``, ``offset`` and ``length`` of every record of the given URLs.
 
-def _gunzip(data: bytes) -> bytes:
-    out = b""
-    while data:
-        unpack = zlib.decompressobj(31)
-        out, data = out + unpack.decompress(data), unpack.unused_data
-    return out
+    Each distinct key goes to the parts of the index that can hold it; only
+    one row per part, its first and last key, is known to all tasks.
+    """
+    blocks = spark.read.parquet(index)
+    spans = sorted(tuple(r) for r in blocks.groupBy("part").agg(F.min("first_key").alias("low"), F.max("last_key").alias("high")).select(
+        "low", "high", "part").collect())
+    highs = [high for _, high, _ in spans]
+
+    def parts(keys: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in keys:
+            yield pa.array([[part for low, _, part in itertools.takewhile(lambda s: s[0] <= key, itertools.islice(spans, bisect.bisect_left(highs, key), None))]
+                            for key in batch.to_pylist()], pa.list_(pa.int32()))
+
+    asked = url_keys(urls.select(url), url).select("url_key").distinct()
+    asked = asked.select("url_key", F.explode(F.arrow_udf(parts, "array<int>")("url_key")).alias("in_part"))
+    return asked.groupBy("in_part").cogroup(blocks.groupBy("part")).applyInArrow(_search, "url_key string, file string, offset long, length long")
