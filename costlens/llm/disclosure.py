@@ -23,7 +23,13 @@ from costlens.llm.scratch import stored
 
 @dataclass(frozen=True)
 class Disclosure:
-    """Thresholds of the share of an entity's information that a term gives away."""
+    """Thresholds of the share of an entity's information that a term gives away.
+
+    An entity in a single text meets every rare word of that text, and of two
+    texts about one subject the same words: what gives it away can't be told
+    from chance.  So terms are judged for entities in ``min_texts`` texts or
+    more.  Of rarer entities only the addresses and numbers themselves go.
+    """
 
     generalise_at: float = 0.93
     remove_at: float = 0.98

@@ -63,13 +63,17 @@ def _pack_partition(capacity: int):
 
 
 def pack(pieces: DataFrame, length: str = "length", capacity: int = 4096, slack: int = 8,
-         items_per_partition: int = ITEMS_PER_PARTITION) -> DataFrame:
+         items_per_partition: int = ITEMS_PER_PARTITION, least_gain: float = 0.02) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``.
 
     Lengths lie between 0 and ``capacity``.  A sequence with at most ``slack``
     tokens left is done.  ``sequence_id`` is any number; offsets follow each
     other without a gap from 0.  Returns ``doc`` (the input row) and the two.
     No task holds more than about ``items_per_partition`` lengths.
+
+    While several partitions are left, rounds end once one merges less than
+    ``least_gain`` of its sequences: a further round could spare no more than
+    about that share.  With 0 they end when a round merges nothing.
     """
     rows = stored(pieces.select(F.struct("*").alias("doc"), F.col(length).cast("long").alias("length"),
                                 F.monotonically_increasing_id().alias("row")), "pack-rows")
@@ -87,7 +91,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = 4096, slack:
         items = merged.filter(F.col("item") == F.col("bin")).filter(F.col("filled") < capacity - slack).select(
             "item", F.col("filled").alias("length"))
         before, n, level = n, items.count(), level + 1
-        if parts == 1 or n > 0.98 * before:
+        if parts == 1 or n == before or n > (1 - least_gain) * before:
             break
     placed = places.toDF("placed_row", "sequence_id", "offset")
     # Three numbers a piece are hashed, so the rows with the token ids are never sorted or spilled.

@@ -54,8 +54,8 @@ def write_shuffled(docs: DataFrame, path: str, text: str = "text", key: str = "d
                        text_bytes(F.col(text)).alias("bytes"),
                        F.xxhash64(F.lit(seed + 1), key, text, F.monotonically_increasing_id()).alias("ticket"))
     sizes = {r.shard: r.bytes for r in rows.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect()}
-    buckets = F.array(*[F.lit(sizes.get(s, 0) // bucket_bytes + 1) for s in range(n_shards)])
-    rows = rows.drop("bytes").withColumn("bucket", F.pmod("ticket", F.get(buckets, F.col("shard"))))
+    buckets = [sizes.get(s, 0) // bucket_bytes + 1 for s in range(n_shards)]
+    rows = rows.drop("bytes").withColumn("bucket", F.pmod("ticket", F.get(F.array(*map(F.lit, buckets)), F.col("shard"))))
     schema = rows.drop("ticket").withColumn("place", F.lit(0).cast("long")).schema
 
     def shuffled(bucket: tuple, table: pa.Table) -> pa.Table:
@@ -64,7 +64,8 @@ def write_shuffled(docs: DataFrame, path: str, text: str = "text", key: str = "d
         order = arrival_free[rng.permutation(len(arrival_free))]
         return table.drop_columns("ticket").take(pa.array(order)).append_column("place", pa.array(np.arange(len(order))))
 
-    (rows.groupBy("shard", "bucket").applyInArrow(shuffled, schema)
+    # As many tasks as buckets, so that a task's share doesn't grow with the corpus.
+    (rows.repartition(sum(buckets), "shard", "bucket").groupBy("shard", "bucket").applyInArrow(shuffled, schema)
      .sortWithinPartitions("shard", "bucket", "place").write.partitionBy("shard", "bucket").parquet(path))
     return docs.sparkSession.read.schema(schema).parquet(path)
 

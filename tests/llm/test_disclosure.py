@@ -43,7 +43,7 @@ def test_spans_match_a_plain_search(spark):
 def test_terms_that_give_an_entity_away_are_found_everywhere(spark):
     rows = [(i, f"{prose(i, 30)} zanzibarian office mail jo@corp.example or call w{i} w{i + 1}", "en", "a", 0) for i in range(6)]
     rows += [(50, "The Zanzibarian was here, no address given", "en", "a", 0)]
-    rows += [(100 + i, prose(i, 40) + " office mail call", "en", "a", 0) for i in range(200)]
+    rows += [(100 + i, prose(i, 40) + " office mail or call", "en", "a", 0) for i in range(200)]
     out = {r.doc_id: r for r in sanitise(documents(spark, rows)).select("doc.doc_id", "doc.text", "spans", redact(F.col("doc.text"), F.col("spans")).alias("clean")).collect()}
     assert [s.value for s in out[50].spans] == ["Zanzibarian"]
     assert all({"jo@corp.example", "zanzibarian"} == {s.value for s in out[i].spans} for i in range(6))
@@ -71,6 +71,15 @@ def test_short_terms_are_judged_by_what_they_tell(spark):
     assert not any(out[100 + i] for i in range(200))
 
 
+def test_terms_are_judged_from_three_texts_on(spark):
+    # Made-up names, one beside an address in two texts and one in three.
+    rows = [(i, f"{prose(i, 40)} Quillfeather jo@corp.example", "en", "a", 0) for i in range(2)]
+    rows += [(10 + i, f"{prose(i + 10, 40)} Ondrassik al@corp.example", "en", "a", 0) for i in range(3)]
+    rows += [(100 + i, prose(i, 40), "en", "a", 0) for i in range(200)]
+    out = {r.doc_id: {s.value for s in r.spans} for r in sanitise(documents(spark, rows)).select("doc.doc_id", "spans").collect()}
+    assert all(out[i] == {"jo@corp.example"} for i in range(2)) and all(out[10 + i] == {"al@corp.example", "Ondrassik"} for i in range(3))
+
+
 def test_redaction_joins_overlapping_spans(spark):
     df = spark.createDataFrame([("call +1 10.0.0.1 22 now",), ("nothing",), (None,)], "text string")
     spans = personal_spans(F.coalesce("text", F.lit("")))

@@ -70,3 +70,12 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 
 def test_no_documents(spark):
     assert pack(tokenized_pieces(documents(spark, []), VOCABULARY)).count() == 0
+
+
+def test_without_a_least_gain_rounds_go_on_until_nothing_merges(spark):
+    # Halves of a sequence and a little more: only the few short pieces ever merge.
+    rows = [(i, 2100 if i % 50 else 100) for i in range(2000)]
+    pieces = spark.createDataFrame(rows, "id int, length int")
+    count = lambda **options: pack(pieces, items_per_partition=100, **options).select("sequence_id").distinct().count()
+    assert count(least_gain=0) <= count(least_gain=0.5)
+    assert count(least_gain=0) == 1960
