@@ -30,7 +30,7 @@ from costlens.llm.scratch import stored
 from costlens.session import file_system
 
 FILE_BYTES = 1 << 30       # an archive that has grown this long is followed by a new one
-TASK_BYTES = 4 << 20       # compressed records that one task reads
+TASK_BYTES = 16 << 20      # compressed records that one task reads
 _READ_BYTES = 8 << 20      # neighbouring records are read together up to this size
 LISTED = "url string, file string, offset long, length long"
 CAPTURE = "url_key string, url string, type string, page_id long, refers_to long, payload_bytes long, payload_digest string"
@@ -182,7 +182,8 @@ def read_records(entries: DataFrame, payloads: bool = False) -> DataFrame:
     # An entry is far smaller than its record, so the records decide on the number of tasks.
     entries = stored(entries.select("url_key", "file", "offset", "length"), "warc-entries")
     tasks = (entries.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
-    return entries.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, schema)
+    stretch = F.floor(F.col("offset") / TASK_BYTES)
+    return entries.repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
 
 def _runs(entries: Iterator[tuple]) -> Iterator[list[tuple]]:
