@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from costlens.llm.scratch import stored
 
 SAMPLE = 20_000        # vectors the centroids and first bounds are fitted on
-LIST_ROWS = 4096       # longer lists are split
+LIST_ROWS = 4096       # lists with more vectors or queries are split
 BLOCK = 16             # dimensions per step
 _EPSILON = 2.1         # how many standard errors a candidate may fall behind
 
@@ -146,8 +146,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, key: str = "vec_id", v
 
     Centroids and first bounds come from up to ``SAMPLE`` vectors, taken by
     hash; every vector is indexed.  There are about sqrt(n) lists, and a query
-    looks at as many as the sample needs to reach ``recall``.  Long lists are split by a hash, so equal vectors, however
-    many, don't meet in one task, and each task keeps only its ``k`` best.
+    looks at as many as the sample needs to reach ``recall``.  Lists with many
+    vectors or queries are split by hashes, so equal vectors, however many, don't
+    meet in one task, and each task keeps only its ``k`` best.
     """
     rows = vectors.filter(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
@@ -159,6 +160,27 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, key: str = "vec_id", v
     return reduce(DataFrame.union, found)
 
 
+def deal(asked: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors by ``list``, ``vector_part`` and ``query_part``.
+
+    A list with many vectors, or that many queries look at, is cut into parts of
+    about ``LIST_ROWS`` on both sides, by hash.  Every part of its queries meets
+    every part of its vectors, each pair in a group of its own.
+    """
+    asked = stored(asked, "query-plans")
+    lists = asked.select("query_id", F.explode("lists").alias("list"))
+    n = F.count(F.lit(1)).alias("n")
+    sizes = listed.groupBy("list").agg(n).join(lists.groupBy(F.col("list").alias("asked_list")).agg(n.alias("asking")), F.col("list") == F.col("asked_list"))
+    parts = lambda rows: F.ceil(F.col(rows) / LIST_ROWS).cast("int")
+    sizes = stored(sizes.select(F.col("list").alias("sized"), parts("n").alias("vector_parts"), parts("asking").alias("query_parts")), "list-sizes")
+    own = lambda key, of: F.pmod(F.xxhash64(key), F.col(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    queries = asked.select("query_id", "asked", "bound", F.explode("lists").alias("list")).join(sizes, F.col("list") == F.col("sized"))
+    vectors = listed.join(sizes, F.col("list") == F.col("sized"))
+    return (queries.select("list", every("vector_parts").alias("vector_part"), own("query_id", "query_parts").alias("query_part"), "query_id", "asked", "bound"),
+            vectors.select("list", own("vec_id", "vector_parts").alias("vector_part"), every("query_parts").alias("query_part"), "vec_id", "vector"))
+
+
 def _nearest_of_length(rows: DataFrame, n_rows: int, k: int, recall: float) -> DataFrame:
     """:func:`nearest_vectors` for ``(vec_id, vector, asks)`` rows of one length."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
@@ -181,20 +203,13 @@ def _nearest_of_length(rows: DataFrame, n_rows: int, k: int, recall: float) -> D
                 [pa.array(lists, pa.list_(pa.int32())), pa.array(bounds, pa.float64())], ["lists", "bound"])
 
     listed = stored(rows.withColumn("list", F.arrow_udf(homes, "int")("vector")), "vector-lists")
-    sizes = listed.groupBy("list").agg(F.count(F.lit(1)).alias("n"))
-    sizes = stored(sizes.select(F.col("list").alias("sized"), F.ceil(F.col("n") / LIST_ROWS).cast("int").alias("parts")), "list-sizes")
-    parted = listed.join(sizes, F.col("list") == F.col("sized")).withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     asked = listed.filter("asks").withColumn("plan", F.arrow_udf(plans, "struct<lists: array<int>, bound: double>")("vector"))
-    asked = asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), "plan.bound",
-                         F.explode("plan.lists").alias("in_list"))
+    asked = asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), "plan.bound", F.col("plan.lists").alias("lists"))
 
     def search(asked: DataFrame) -> DataFrame:
-        asked = asked.join(sizes, F.col("in_list") == F.col("sized")).withColumn(
-            "in_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        found = asked.select("in_list", "in_part", "query_id", "asked", "bound").groupBy("in_list", "in_part").cogroup(
-            parted.select("list", "part", "vec_id", "vector").groupBy("list", "part")
-        ).applyInArrow(_search_list(space, k), "query_id long, vec_id long, score double")
+        queries, vectors = deal(asked, listed)
+        found = queries.groupBy("list", "vector_part", "query_part").cogroup(vectors.groupBy("list", "vector_part", "query_part")).applyInArrow(
+            _search_list(space, k), "query_id long, vec_id long, score double")
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -205,6 +220,6 @@ def _nearest_of_length(rows: DataFrame, n_rows: int, k: int, recall: float) -> D
         return found
     # Too few in the lists looked at: look at all, and give up no candidate early.
     again = short.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.lit(float("inf")).alias("bound"),
-                         F.explode(F.sequence(F.lit(0), F.lit(len(space.centroids) - 1))).alias("in_list"))
+                         F.sequence(F.lit(0), F.lit(len(space.centroids) - 1)).alias("lists"))
     kept = found.join(short.select(F.col("vec_id").alias("short")), F.col("query_id") == F.col("short"), "left_anti")
     return kept.union(search(again))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.llm.vector_search import nearest_vectors
+from costlens.llm.vector_search import deal, nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -26,10 +26,10 @@ def plain(vectors, queries, k=20):
     return out
 
 
-def found(spark, rows):
+def found(spark, rows, **options):
     out = {}
     df = spark.createDataFrame(rows, SCHEMA)
-    for r in nearest_vectors(df, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+    for r in nearest_vectors(df, F.col("vec_id") % 20 == 0, **options).orderBy("query_id", "rank").collect():
         own = out.setdefault(r.query_id, [])
         own.append((r.vec_id, r.score))
         assert r.rank == len(own)
@@ -71,6 +71,25 @@ def test_a_query_whose_lists_hold_too_few_searches_all(spark):
     assert {r.query_id: r["count"] for r in rows} == {i: 20 for i in range(0, 200, 20)}
 
 
+def test_a_list_with_a_third_of_all_rows_is_cut_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr("costlens.llm.vector_search.LIST_ROWS", 50)
+    listed = spark.range(3000).selectExpr("id AS vec_id", "array(1D) AS vector", "IF(id % 3 = 0, 0, int(1 + id % 60)) AS list")
+    asked = spark.range(600).selectExpr("id AS query_id", "array(1D) AS asked", "1D AS bound", "array(0, int(1 + id % 60)) AS lists")
+    queries, vectors = deal(asked, listed)
+    group = ["list", "vector_part", "query_part"]
+    for side in (queries, vectors):
+        assert max(r["count"] for r in side.groupBy(*group).count().collect()) <= 100
+    met = queries.join(vectors, group).filter("list = 0").select("query_id", "vec_id")
+    assert met.count() == met.distinct().count() == 600 * 1000
+
+
+def test_copies_beyond_one_part_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr("costlens.llm.vector_search.LIST_ROWS", 7)
+    vectors = {i: [1.0, 2.0] if i % 3 else [2.0, float(i % 5)] for i in range(300)}
+    got = found(spark, [(i, v, 0) for i, v in vectors.items()], recall=1.0)  # in all lists, as ties lie in many
+    assert got == plain(vectors, range(0, 300, 20))
+
+
 def test_few_or_no_vectors(spark):
     assert found(spark, [(0, [1.0], 0), (1, [2.0], 0)]) == {0: [(1, 2.0)]}
     assert found(spark, [(0, [1.0], 0)]) == {}
