@@ -20,6 +20,7 @@ def folders(spark, name):
 def test_row_counts_are_those_of_the_reports_for_each_input(spark, tmp_path):
     small = write_tables(spark, str(tmp_path / "small"), customers=[customer(1, "acct1")], users=[user("u", "x@a.example", 1)],
                          providers=[provider("p1", 1)])
+    expected = {}
     for root in (data_dir("sf0.001"), small, data_dir("sf0.001")):
         before = folders(spark, "staging")
         published = {r.report: r.row_count for r in queries.run_report_suite(spark, root).collect()}
@@ -27,8 +28,9 @@ def test_row_counts_are_those_of_the_reports_for_each_input(spark, tmp_path):
         assert set(published) == {spec.name for spec in due_reports(RunParams())} and len(published) == 37
         if root == small:
             assert published["list_filtered_accounts"] == 1 and published["cust_providers"] == 0
-        expected = {name: getattr(queries, name)(spark, root).count() for name in published}
-        assert published == expected
+        if root not in expected:
+            expected[root] = {name: getattr(queries, name)(spark, root).count() for name in published}
+        assert published == expected[root]
 
 
 def test_newest_uploads_are_read_once_in_a_run(spark):
