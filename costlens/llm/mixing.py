@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.llm.rows import doc_struct
+from costlens.llm.running_sums import sums_before
 from costlens.llm.scratch import stored
 from costlens.llm.text_counts import word_count
 
@@ -30,28 +31,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int)
     source's size; the excess goes to the others by weight until none is above.
 
     With sources in order of size per weight, those below some point are full
-    and the rest share what is left in proportion: one running sum finds the
-    point.  The windows run over one row per source.
+    and the rest share what is left in proportion: running sums find the point.
     """
     listed = F.array(*[F.lit(float(w)) for w in weights])
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    ranked = sizes.withColumn("weight", F.get(listed, (F.row_number().over(by_name) - 1) % len(weights)))
-    ranked = ranked.withColumn("full", F.col("source_size").cast("double") * max_copies)
-    # The name settles ties, so that both running sums see one order.
-    by_room = Window.orderBy(F.col("full") / F.col("weight"), F.col("source").asc_nulls_last())
-    before = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    onward = by_room.rowsBetween(0, Window.unboundedFollowing)
-    everyone = Window.partitionBy()
-    ranked = ranked.withColumn("level", (
-        F.sum("source_size").over(everyone) - F.coalesce(F.sum("full").over(before), F.lit(0.0))
-    ) / F.sum("weight").over(onward))
+    named = sums_before(sizes.select("source", "source_size"), [F.col("source").asc_nulls_last()], {"place": F.lit(1)})
+    ranked = named.withColumn("weight", F.get(listed, F.col("place") % len(weights))).withColumn(
+        "full", F.col("source_size") * max_copies).withColumn("room", F.col("full") / F.col("weight"))
+    ranked = sums_before(ranked, [F.col("room").asc(), F.col("source").asc_nulls_last()],
+                         {"full_before": F.col("full"), "weight_before": F.col("weight")})
+    ranked = stored(ranked, "mix-sources")
+    total = ranked.agg(F.sum("source_size").alias("size"), F.sum("weight").alias("weight")).first()
+    level = (F.lit(total["size"]) - F.col("full_before")) / (F.lit(total["weight"]) - F.col("weight_before"))
     # The level of the first source that isn't full holds for all after it.
-    has_room = F.col("full") >= F.col("level") * F.col("weight")
-    open_level = F.first(F.when(has_room, F.col("level")), ignorenulls=True).over(
-        by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return ranked.withColumn("shared", open_level).select(
-        F.col("source").alias("mix_source"), "source_size",
-        F.least("full", F.coalesce(F.col("shared") * F.col("weight"), "full")).alias("target"))
+    order = F.struct("room", F.col("source").isNull().alias("none"), "source")
+    shared = ranked.withColumn("level", level).filter("room >= level").agg(F.min_by("level", order)).first()[0]
+    return ranked.select(F.col("source").alias("mix_source"), "source_size", F.least(
+        F.col("full").cast("double"), F.coalesce(F.lit(shared).cast("double") * F.col("weight"), F.col("full"))).alias("target"))
 
 
 def _boundary(words: DataFrame, budgets: DataFrame) -> DataFrame:

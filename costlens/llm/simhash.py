@@ -7,14 +7,16 @@ within ``d`` bits of each other: linking each to the least of them loses no
 connection and makes no pair of its own for each two members.
 
 Only fingerprints with a partner in reach emit their ball.  Those are found
-with the same idea on half fingerprints: of two within ``d`` bits, one half is
-within ``d / 2`` bits, and its much smaller ball finds the candidates, whose
-full distance is then checked.
+with the same idea on parts of fingerprints: of two within ``d`` bits, one half
+is within ``d / 2`` bits, and its much smaller ball finds the candidates, whose
+full distance is then checked.  Where there are so many fingerprints that halves
+would often meet by chance, each part leaves out only a third of the bits.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -65,18 +67,39 @@ def ball(bits: int, radius: int) -> Column:
     return F.expr("array(" + ",".join(f"{m}L" if m > -(1 << 63) else "(-9223372036854775807L - 1L)" for m in signed) + ")")
 
 
-def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def _part(cuts: int, max_distance: int) -> tuple[int, int]:
+    """Bits in a part that leaves out one of ``cuts`` cuts, and its ball's radius.
+
+    Of two fingerprints within reach, some cut holds at least its share of the
+    differing bits; the part without it differs in the others at most.
+    """
+    return 64 - -(-64 // cuts), -(-(max_distance - -(-max_distance // cuts)) // 2)
+
+
+def cuts_for(n: int, max_distance: int) -> int:
+    """Least number of cuts with which a ball value meets about one of ``n`` fingerprints by chance, or fewer."""
+    for cuts in range(2, 64):
+        bits, radius = _part(cuts, max_distance)
+        if n * sum(math.comb(bits, r) for r in range(radius + 1)) <= 1 << bits:
+            return cuts
+    return 64
+
+
+def links(fingerprints: DataFrame, max_distance: int, cuts: int | None = None) -> DataFrame:
     """Edges ``(a, b)`` that connect all ``fp`` within ``max_distance`` bits.
 
     ``fingerprints`` holds distinct values.  Two values in reach of each other
     get connected, directly or through the least value in reach of both.
+    ``cuts`` changes the cost alone; by default the number of values sets it.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
-    half = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("fp").bitwiseAND(0xFFFFFFFF).alias("part")),
-                             F.struct(F.lit(1).alias("side"), F.shiftrightunsigned("fp", 32).alias("part"))))
-    flip = F.explode(ball(32, -(-max_distance // 4)))
-    probes = (fingerprints.select("fp", half.alias("h")).select("fp", "h.side", "h.part", flip.alias("mask"))
+    cuts = cuts or cuts_for(fingerprints.count(), max_distance)
+    bits, radius = _part(cuts, max_distance)
+    turned = lambda by: F.shiftrightunsigned("fp", by).bitwiseOR(F.shiftleft("fp", 64 - by))
+    parts = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), turned(side * 64 // cuts).bitwiseAND((1 << bits) - 1).alias("part"))
+                                for side in range(cuts)]))
+    probes = (fingerprints.select("fp", parts.alias("p")).select("fp", "p.side", "p.part", F.explode(ball(bits, radius)).alias("mask"))
               .select("fp", "side", F.col("part").bitwiseXOR(F.col("mask")).alias("near")))
     other = probes.toDF("other", "other_side", "other_near")
     # The planner takes the balls for as small as the fingerprints they came from: no broadcast.

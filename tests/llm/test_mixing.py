@@ -1,6 +1,9 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from costlens.llm.mixing import mix, source_targets
+from costlens.llm.running_sums import sums_before
 from tests.llm.rows import documents, odd_documents, prose
 
 
@@ -29,6 +32,17 @@ def test_targets_match_sharing_the_excess_in_turns(spark, sizes):
     assert got == {k: pytest.approx(v) for k, v in plain_targets(sizes).items()}
 
 
+def test_running_sums_match_a_plain_loop(spark):
+    rows = [(None if i == 40 else f"s{i * 7919 % 1000:03}", i % 13) for i in range(500)]
+    df = spark.createDataFrame(rows, "name string, n long").repartition(5)
+    got = {r.name: (r.place, r.total) for r in sums_before(df, [F.col("name").asc_nulls_last()], {"place": F.lit(1), "total": F.col("n")}).collect()}
+    total, expected = 0, {}
+    for place, (name, n) in enumerate(sorted(rows, key=lambda r: (r[0] is None, r[0] or ""))):
+        expected[name] = (place, total)
+        total += n
+    assert got == expected
+
+
 def test_taken_words_come_within_half_a_document_of_the_target(spark):
     rows = [(i, prose(i, 5 + i % 40), "en", ["a", "b", "c", None][min(i % 9, 3)], 0) for i in range(3000)]
     out = mix(documents(spark, rows)).select("doc.source", "size", "target", "copies").collect()

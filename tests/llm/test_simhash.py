@@ -1,9 +1,10 @@
 import random
 
+import pytest
 import xxhash
 
 from costlens.operators.components import components
-from costlens.llm.simhash import links, near_duplicates
+from costlens.llm.simhash import cuts_for, links, near_duplicates
 from tests.llm.rows import documents, odd_documents
 
 
@@ -42,7 +43,8 @@ def test_groups_match_comparing_every_pair(spark):
     assert sorted(firsts) == sorted(set(root.values()))
 
 
-def test_links_lose_no_near_pair(spark):
+@pytest.mark.parametrize("cuts", [None, 3, 4])
+def test_links_lose_no_near_pair(spark, cuts):
     rng = random.Random(5)
     values = {0, -1, 1 << 62, -(1 << 63)}
     for _ in range(12):
@@ -55,12 +57,16 @@ def test_links_lose_no_near_pair(spark):
     values = sorted(values)
     unsigned = lambda v: v % (1 << 64)
     expected = grouped([(a, b) for i, a in enumerate(values) for b in values[:i] if (unsigned(a) ^ unsigned(b)).bit_count() <= 4], values)
-    edges = links(spark.createDataFrame([(v,) for v in values], "fp long"), 4)
+    edges = links(spark.createDataFrame([(v,) for v in values], "fp long"), 4, cuts)
     assert all((unsigned(r.a) ^ unsigned(r.b)).bit_count() <= 4 for r in edges.collect())
     got = {r.node: r.root for r in components(edges).collect()}
     assert {v: got.get(v, v) for v in values} == expected
 
 
+def test_wider_parts_for_more_fingerprints():
+    assert [cuts_for(n, 4) for n in (0, 10 ** 8, 2 * 10 ** 8, 10 ** 11)] == [2, 2, 3, 3]
+
+
 def test_components_of_chains_stars_and_rings(spark):
     rng = random.Random(3)
     pairs = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
