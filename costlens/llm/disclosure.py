@@ -10,6 +10,7 @@ Terms above one threshold are generalised, above a higher one removed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,11 +30,15 @@ class Disclosure:
     texts about one subject the same words: what gives it away can't be told
     from chance.  So terms are judged for entities in ``min_texts`` texts or
     more.  Of rarer entities only the addresses and numbers themselves go.
+    An address that stands in a large share of all texts meets many a rare word
+    by accident; a term counts only if fewer than ``by_chance`` of all terms
+    would be expected to meet the entity as often without any bond.
     """
 
     generalise_at: float = 0.93
     remove_at: float = 0.98
     min_texts: int = 3         # texts in which term and entity must meet
+    by_chance: float = 0.01    # terms that may meet an entity so often by accident
 
 
 def terms(text: Column) -> Column:
@@ -49,9 +54,10 @@ def disclosing_terms(docs: DataFrame, text: str = "text", limits: Disclosure = D
     """``(text_key, removed, generalised)``: the disclosing terms in each text that has any.
 
     Copies of a text count once.  A term meets an entity wherever both stand in
-    one text.  Entities and terms are counted after partial sums in each task,
-    whatever share of the texts holds them; only terms that met an entity often
-    enough are looked for in the rest of the corpus.
+    one text.  Terms are counted for each set of entities found together, not
+    for each entity, and go on only with those entities of the set that they
+    could give away, being rare enough themselves.  Only terms that met an
+    entity often enough are looked for in the rest of the corpus.
     """
     texts = docs.select(F.col(text).alias("text")).filter("text IS NOT NULL")
     names = F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))))
@@ -66,35 +72,48 @@ def disclosing_terms(docs: DataFrame, text: str = "text", limits: Disclosure = D
     entities = mentions.groupBy(F.col("name").alias("named")).agg(
         F.struct(F.count(F.lit(1)).alias("texts"), mark(1).alias("mark"), mark(2).alias("other_mark")).alias("entity")).filter(
         F.col("entity.texts") >= limits.min_texts)
-    met = mentions.join(entities, F.col("name") == F.col("named")).groupBy(F.col("text_key").alias("met_in")).agg(
-        F.collect_set("entity").alias("entities"))
-    pairs = (holding.join(met, F.col("text_key") == F.col("met_in")).select("terms", F.explode("entities").alias("entity"))
-             .select("entity", F.explode("terms").alias("term"))
-             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).filter(F.col("both") >= limits.min_texts)
-             .select("term", "both", F.col("entity.texts").alias("entity_texts")))
+    found_in = mentions.join(entities, F.col("name") == F.col("named")).groupBy(F.col("text_key").alias("met_in")).agg(
+        F.sort_array(F.collect_set("entity")).alias("entities"))
+    together = F.struct(F.xxhash64("entities").alias("hash"), F.xxhash64(F.lit(1), "entities").alias("other_hash"))
+    company = stored(holding.join(found_in, F.col("text_key") == F.col("met_in")).select(together.alias("set"), "entities", "terms"),
+                     "entity-sets")
     # Texts that hold any entity and the term are a lower bound of the texts
     # that use it: enough to rule out most terms before reading the corpus again.
-    near = holding.select(F.explode("terms").alias("met")).groupBy("met").agg(F.count(F.lit(1)).alias("term_texts"))
-    n_texts = max(texts.count(), 2)
-    hopeful = pairs.join(near, F.col("term") == F.col("met")).filter(_share_told(n_texts) >= limits.generalise_at)
-    pairs = stored(hopeful.select("term", "both", "entity_texts").distinct(), "entity-pairs")
+    near = stored(holding.select(F.explode("terms").alias("met")).groupBy("met").agg(F.count(F.lit(1)).alias("term_texts")), "near-terms")
+    n_texts, n_terms = max(texts.count(), 2), max(near.count(), 1)
+    counted = company.select("set", F.explode("terms").alias("term")).groupBy("set", "term").agg(F.count(F.lit(1)).alias("in_set"))
+    counted = counted.join(near.filter(F.col("term_texts") >= limits.min_texts), F.col("term") == F.col("met"))
+    sets = company.groupBy(F.col("set").alias("of_set")).agg(F.any_value("entities").alias("entities"))
+    open_to = F.filter("entities", lambda e: _share_told(
+        n_texts, e["texts"], F.least(e["texts"], F.col("term_texts"))) >= limits.generalise_at)
+    pairs = (counted.join(sets, F.col("set") == F.col("of_set")).select("term", "term_texts", "in_set", F.explode(open_to).alias("entity"))
+             .groupBy("entity", "term", "term_texts").agg(F.sum("in_set").alias("both"))
+             .select("term", "term_texts", "both", F.col("entity.texts").alias("entity_texts")))
+    told_much = _share_told(n_texts, F.col("entity_texts"), F.col("both")) >= limits.generalise_at
+    no_accident = F.col("both") * _information(n_texts, F.col("entity_texts")) >= math.log(n_terms / limits.by_chance)
+    pairs = stored(pairs.filter((F.col("both") >= limits.min_texts) & told_much & no_accident)
+                   .select("term", "both", "entity_texts").distinct(), "entity-pairs")
     wanted = stored(pairs.select(F.col("term").alias("wanted")).distinct(), "wanted-terms")
     uses = (texts.select(_text_key(F.col("text")).alias("text_key"), F.explode(terms(F.col("text"))).alias("term"))
             .join(wanted, F.col("term") == F.col("wanted"), "left_semi").distinct())
     uses = stored(uses, "term-uses")
     spread = uses.groupBy(F.col("term").alias("used")).agg(F.count(F.lit(1)).alias("term_texts"))
     told = stored(pairs.join(spread, F.col("term") == F.col("used")).groupBy(F.col("term").alias("told"))
-                  .agg(F.max(_share_told(n_texts)).alias("share")).filter(F.col("share") >= limits.generalise_at), "disclosing-terms")
+                  .agg(F.max(_share_told(n_texts, F.col("entity_texts"), F.col("both"))).alias("share")).filter(F.col("share") >= limits.generalise_at), "disclosing-terms")
     gone = F.col("share") >= limits.remove_at
     return uses.join(told, F.col("term") == F.col("told")).groupBy("text_key").agg(
         F.collect_set(F.when(gone, F.col("term"))).alias("removed"),
         F.collect_set(F.when(~gone, F.col("term"))).alias("generalised"))
 
 
-def _share_told(n_texts: int) -> Column:
-    """Mutual information of term and entity over the entity's information."""
-    rare = -F.log(F.least(F.col("entity_texts") / n_texts, F.lit(0.5)))
-    return 1 + F.log(F.least(F.col("both") / F.col("term_texts"), F.lit(1.0))) / rare
+def _information(n_texts: int, entity_texts: Column) -> Column:
+    """What learning that a text holds the entity is worth, in nats."""
+    return -F.log(F.least(entity_texts / n_texts, F.lit(0.5)))
+
+
+def _share_told(n_texts: int, entity_texts: Column, both: Column) -> Column:
+    """Mutual information of the entity and a term in ``term_texts`` texts over the entity's information."""
+    return 1 + F.log(F.least(both / F.col("term_texts"), F.lit(1.0))) / _information(n_texts, entity_texts)
 
 
 def _term_spans(text: Column, words: Column, kind: str) -> Column:

@@ -1,8 +1,11 @@
+import math
+import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from costlens.llm.disclosure import sanitise
+from costlens.llm.disclosure import disclosing_terms, sanitise
 from costlens.llm.personal_spans import personal_spans, redact, span_list
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -40,6 +43,53 @@ def test_spans_match_a_plain_search(spark):
         assert r.spans.startswith(r.base)
 
 
+def plain_disclosing(texts):
+    """Removed and generalised terms of each text, by counting every pair."""
+    of_term, of_name = defaultdict(set), defaultdict(set)
+    for text in set(texts):
+        names = re.findall(r"\S+@\S+", text)
+        for term in set(re.findall(r"\w+", text.lower())):
+            of_term[term].add(text)
+        for name in names:
+            of_name[name].add(text)
+    holding = set().union(*of_name.values())
+    n, n_terms = len(texts), sum(bool(t & holding) for t in of_term.values())
+    share = defaultdict(float)
+    for held in of_name.values():
+        worth = -math.log(min(len(held) / n, 0.5))
+        for term, used in of_term.items():
+            both = len(held & used)
+            if both >= 3 and n_terms * math.exp(-both * worth) <= 0.01:
+                share[term] = max(share[term], 1 + math.log(both / len(used)) / worth)
+    out = {t: (sorted(k for k in share if t in of_term[k] and share[k] >= 0.98),
+               sorted(k for k in share if t in of_term[k] and 0.93 <= share[k] < 0.98)) for t in set(texts)}
+    return {t: found for t, found in out.items() if any(found)}
+
+
+def test_disclosing_terms_match_counting_every_pair(spark):
+    # Made-up people, each with an address; some texts are directories of many of them.
+    rng, texts = random.Random(4), []
+    for i in range(400):
+        people = rng.sample(range(60), rng.choice([0, 0, 1, 1, 2, 25]))
+        said = [f"name{p} p{p}@corp.example" if rng.random() < 0.9 else f"p{p}@corp.example" for p in people]
+        alone = [f"name{rng.randrange(60)}"] if rng.random() < 0.1 else []
+        texts.append(" ".join([prose(i, 20, 900), *said, *alone]))
+    texts += texts[:30]
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    keys = {tuple(r.key): r.text for r in df.filter("text is not null").select(
+        "text", F.struct(F.xxhash64("text"), F.length("text")).alias("key")).collect()}
+    got = {keys[tuple(r.text_key)]: (sorted(r.removed), sorted(r.generalised)) for r in disclosing_terms(df).collect()}
+    expected = plain_disclosing(texts)
+    assert got == expected and any(r for r, _ in expected.values()) and any(g for _, g in expected.values())
+
+
+def test_rare_words_beside_an_address_found_everywhere_stay(spark):
+    # A made-up address in the footer of half of all texts.
+    rows = [(i, f"{prose(i, 30, 3000)}{' write to info@corp.example' * (i % 2)}", "en", "a", 0) for i in range(400)]
+    found = sanitise(documents(spark, rows)).select(F.explode("spans.value").alias("value")).distinct().collect()
+    assert {r.value for r in found} <= {"info@corp.example", "write", "to"}
+
+
 def test_terms_that_give_an_entity_away_are_found_everywhere(spark):
     rows = [(i, f"{prose(i, 30)} zanzibarian office mail jo@corp.example or call w{i} w{i + 1}", "en", "a", 0) for i in range(6)]
     rows += [(50, "The Zanzibarian was here, no address given", "en", "a", 0)]
