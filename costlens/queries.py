@@ -49,7 +49,7 @@ from costlens.sinks.history import upsert_history as _upsert_history
 from costlens.sources.tables import Tables
 from costlens.sources.tables import scan_table as _scan_table
 from costlens.sources.tables import scan_tenant_tables as _scan_tenant_tables
-from costlens.streaming import jobs
+from costlens.streaming import jobs, silence
 
 
 def _ctx(spark: SparkSession, root: str) -> tuple[Tables, RunParams]:
@@ -459,3 +459,14 @@ def spend_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         jobs.start_spend_alerts(spark, source, f"{work}/out", f"{work}/checkpoint", t.exchange_rates, file_glob=glob).awaitTermination()
     return jobs.read_spend_alerts(spark, f"{work}/out", t.exchange_rates)
+
+
+def provider_silence_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the upload records, stop, restart on the same checkpoint, and
+    return the providers that are silent for 48 hours or longer."""
+    Tables(spark, root)
+    work = run_folder(spark, "provider_silence_stream")
+    source, glob = _stream_source(spark, root, "manifests")
+    for _ in range(2):
+        silence.start_silence_alerts(spark, source, f"{work}/out", f"{work}/checkpoint", file_glob=glob).awaitTermination()
+    return silence.read_silence_alerts(spark, f"{work}/out")

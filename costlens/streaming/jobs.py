@@ -38,8 +38,9 @@ _COST = "decimal(38,9)"
 _PARTIALS = f"tenant string, usage_start date, currency string, cost {_COST}"
 
 
-def _stream(spark: SparkSession, schema, source_dir: str, file_glob: str | None,
-            max_files_per_trigger: int | None) -> DataFrame:
+def arriving(spark: SparkSession, schema, source_dir: str, file_glob: str | None,
+             max_files_per_trigger: int | None) -> DataFrame:
+    """Records of the Parquet files in a folder, as they land there."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -57,7 +58,7 @@ def start_manifest_progress(
 ) -> StreamingQuery:
     """Start the stream; with the ``availableNow`` trigger it processes every
     file present now (in as many batches as the file limit requires) and stops."""
-    manifests = _stream(spark, MANIFESTS, source_dir, file_glob, max_files_per_trigger)
+    manifests = arriving(spark, MANIFESTS, source_dir, file_glob, max_files_per_trigger)
     rows = manifests.where(F.size("file_completed_datetimes") > 0).select(
         F.col("id").alias("manifest_id"), *progress_columns()
     )
@@ -154,7 +155,7 @@ def start_daily_cloud_cost(
 
 def _start_costs(spark: SparkSession, write: Callable[[DataFrame, int], None], source_dir: str, checkpoint: str,
                  file_glob: str | None, max_files_per_trigger: int | None) -> StreamingQuery:
-    lines = _stream(spark, CLOUD_COSTS, source_dir, file_glob, max_files_per_trigger)
+    lines = arriving(spark, CLOUD_COSTS, source_dir, file_glob, max_files_per_trigger)
     return (
         lines.select("tenant", "usage_start", "currency", "cost")
         .writeStream.foreachBatch(write)

@@ -12,6 +12,7 @@ WRITING = {
     "csv_to_parquet", "export_snapshot", "manifest_progress_stream", "daily_cloud_cost_stream",
     "published_cost_reconciliation", "project_chargeback_monthly",
     "active_nodes_by_range", "customer_offboarding", "spend_alerts_stream",
+    "provider_silence_stream",
 }
 READ_ONLY = sorted(
     name for name in dir(queries)
