@@ -5,6 +5,7 @@
   the daily or monthly cost reports, so their volume is reported here.
 * :func:`provider_cost_monthly` splits a tenant's monthly base-currency cost by
   cloud and connected account (the line's ``source_uuid``).
+* :func:`cloud_cost_cube` adds subtotals by tenant, cloud and month to that.
 * :func:`cost_restatement_monthly` compares today's rates with those of the day.
 * :func:`cost_line_outcomes` says of every cost line whether it is published.
 """
@@ -64,6 +65,30 @@ def provider_cost_monthly(t: Tables, p: RunParams) -> DataFrame:
     )
 
 
+CUBE_LEVELS = [
+    ("tenant", "cloud", "source_uuid", "month"), ("tenant", "cloud", "month"), ("tenant", "month"), ("cloud", "month"),
+    ("month",), ("tenant",), ("cloud",), (),
+]
+
+
+def cloud_cost_cube(t: Tables, p: RunParams) -> DataFrame:
+    """Monthly account costs with all their subtotals, down to the grand total.
+
+    ``level`` names the columns that a row is for (``all`` for the total of
+    everything); the others are NULL.  Every row sums the same account months in
+    cents, so the rows of one level add up to those of a coarser one exactly.
+    ``accounts`` counts the distinct accounts behind a row.
+
+    Cost lines are summed by account and month first: only those sums are
+    repeated for each level.
+    """
+    dimensions = CUBE_LEVELS[0]
+    level = F.concat_ws("+", *[F.when(F.grouping(c) == 0, c) for c in dimensions])
+    return provider_cost_monthly(t, p).groupingSets(CUBE_LEVELS, *dimensions).agg(
+        level.alias("level"), F.count_distinct("source_uuid").alias("accounts"), F.sum("cost").cast("decimal(38,2)").alias("cost")
+    ).select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *dimensions, "accounts", "cost")
+
+
 def cost_restatement_monthly(t: Tables, p: RunParams) -> DataFrame:
     """Cloud cost per tenant and month at the rates of each day and at current
     rates, over all lines that have both; the others are counted.

@@ -143,6 +143,7 @@ def cluster_capacity_daily(spark: SparkSession, root: str) -> DataFrame:
 fleet_totals_daily = _report(key_metrics.fleet_totals_daily)
 unconverted_costs = _report(cost_breakdown.unconverted_costs)
 provider_cost_monthly = _report(cost_breakdown.provider_cost_monthly)
+cloud_cost_cube = _report(cost_breakdown.cloud_cost_cube)
 cost_restatement_monthly = _report(cost_breakdown.cost_restatement_monthly)
 
 
