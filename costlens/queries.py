@@ -193,6 +193,7 @@ customer_profile = _report(accounts.customer_profile)
 linked_customers = _report(accounts.linked_customers)
 provider_outages = _report(deliveries.provider_outages)
 provider_retention = _report(deliveries.provider_retention)
+upload_bursts = _report(deliveries.upload_bursts)
 operator_version_history = _report(versions.operator_version_history)
 
 

@@ -324,3 +324,15 @@ def test_errors_that_are_not_json_keep_their_cluster(spark, root):
                  manifests=[manifest(1, "p1", "2024-01-30 08:00:00", cluster_id="c1", operator_errors="not {json")])
     got = rows(queries.count_errored_clusters(spark, root))
     assert len(got) == 1 and "not {json" in map(str, got[0].values())
+
+
+def test_uploads_less_than_six_hours_apart_are_one_burst(spark, root):
+    starts = {"a": ["01 00:00:00", "01 05:59:59", "01 11:59:58", "01 17:59:58", "01 23:59:57"],  # a gap of exactly six hours parts them
+              "b": ["02 05:00:00", "02 05:00:00", "02 12:00:00"], "c": ["03 00:00:00"]}
+    uploads = [manifest(10 * i + n, provider, f"2024-01-{at}", completed="2024-01-05 00:00:00" if n else None)
+               for i, (provider, times) in enumerate(starts.items()) for n, at in enumerate(times)]
+    write_tables(spark, root, manifests=uploads)
+    found = sorted((r.provider_id, str(r.started_at)[8:], str(r.last_started_at)[8:], r.uploads, r.unfinished)
+                   for r in queries.upload_bursts(spark, root).collect())
+    assert found == [("a", "01 00:00:00", "01 11:59:58", 3, 1), ("a", "01 17:59:58", "01 23:59:57", 2, 0),
+                     ("b", "02 05:00:00", "02 05:00:00", 2, 1)]
