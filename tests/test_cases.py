@@ -327,7 +327,7 @@ def test_errors_that_are_not_json_keep_their_cluster(spark, root):
 
 
 def test_uploads_less_than_six_hours_apart_are_one_burst(spark, root):
-    starts = {"a": ["01 00:00:00", "01 05:59:59", "01 11:59:58", "01 17:59:58", "01 23:59:57"],  # a gap of exactly six hours parts them
+    starts = {"a": ["01 00:00:00", "01 05:59:59.999999", "01 11:59:58", "01 17:59:58", "01 23:59:57"],  # a gap of exactly six hours parts them
               "b": ["02 05:00:00", "02 05:00:00", "02 12:00:00"], "c": ["03 00:00:00"]}
     uploads = [manifest(10 * i + n, provider, f"2024-01-{at}", completed="2024-01-05 00:00:00" if n else None)
                for i, (provider, times) in enumerate(starts.items()) for n, at in enumerate(times)]
