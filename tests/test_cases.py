@@ -336,3 +336,20 @@ def test_uploads_less_than_six_hours_apart_are_one_burst(spark, root):
                    for r in queries.upload_bursts(spark, root).collect())
     assert found == [("a", "01 00:00:00", "01 11:59:58", 3, 1), ("a", "01 17:59:58", "01 23:59:57", 2, 0),
                      ("b", "02 05:00:00", "02 05:00:00", 2, 1)]
+
+
+def test_cost_subtotals_add_up_to_the_cent(spark, root):
+    line = lambda tenant, cloud, account, day, cost: dict(
+        tenant=tenant, cloud=cloud, source_uuid=account, usage_start=d(day), currency="usd", cost=dec(cost))
+    write_tables(spark, root, customers=[customer(1, "acct1"), customer(2, "acct2", tenant=2)],
+                 exchange_rates=[dict(currency_type="usd", exchange_rate=dec("1"))],
+                 cloud_costs=[line("acct1", "AWS", "x", "2024-01-05", "0.004"), line("acct1", "AWS", "y", "2024-01-05", "0.004"),
+                              line("acct1", "GCP", "z", "2023-12-05", "2"), line("acct2", "AWS", "w", "2024-01-06", "1.006")])
+    found = {(r.level, r.tenant, r.cloud, r.source_uuid, r.month): (r.accounts, str(r.cost)) for r in queries.cloud_cost_cube(spark, root).collect()}
+    # Two account months of 0.4 cents are nothing each, and nothing together.
+    assert found["tenant+cloud+month", "acct1", "AWS", None, "2024-01"] == (2, "0.00")
+    assert found["month", None, None, None, "2024-01"] == (3, "1.01")
+    assert found["cloud", None, "AWS", None, None] == (3, "1.01")
+    assert found["tenant", "acct1", None, None, None] == (3, "2.00")
+    assert found["all", None, None, None, None] == (4, "3.01")
+    assert len(found) == 4 + 3 + 3 + 2 + 2 + 2 + 2 + 1
