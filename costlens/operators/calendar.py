@@ -46,13 +46,16 @@ def fill_calendar(
     fact dated outside the calendar survives as a row whose tenant and date are
     NULL.  ``facts`` must have columns ``tenant`` and ``date``; the output has
     ``tenant_out``, ``date`` and the fact measures.
+
+    Most days of most tenants have no facts, so the facts of each partition are
+    hashed and the calendar streams past them; neither side is sorted.
     """
     cal = calendar(tenants, start, last).select(
         F.col("tenant").alias("_cal_tenant"), F.col("date").alias("_cal_date")
     )
     measures = [c for c in facts.columns if c not in ("tenant", "date")]
     joined = cal.join(
-        facts,
+        facts.hint("shuffle_hash"),
         (cal["_cal_tenant"] == facts["tenant"]) & (cal["_cal_date"] == facts["date"]),
         "full",
     )

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.config import RunParams
-from costlens.functions.columns import cents, days_in_month
+from costlens.functions.columns import cents, days_in_month, over_known
 from costlens.operators.calendar import fill_calendar, month_window
 from costlens.operators.cohorts import eligible_tenants
 from costlens.operators.currency import convert_currency
@@ -177,15 +177,15 @@ def cluster_costs_daily(t: Tables, p: RunParams) -> DataFrame:
     parts = {"cpu": "cost_model_cpu_cost", "memory": "cost_model_memory_cost",
              "volume": "cost_model_volume_cost"}
     row_total = F.col(parts["cpu"]) + F.col(parts["memory"]) + F.col(parts["volume"])
-    pre = [
-        F.sum("infrastructure_raw_cost").alias("raw"),
-        F.count_if(rate.isin("Infrastructure", "Supplementary")).alias("charge_lines"),
-    ]
+    sums = {"raw": F.col("infrastructure_raw_cost")}
     for prefix, rate_name in (("infra", "Infrastructure"), ("sup", "Supplementary")):
         for part, c in parts.items():
-            pre.append(F.sum(F.when(rate == rate_name, F.col(c))).alias(f"{prefix}_{part}"))
-        pre.append(F.sum(F.when(rate == rate_name, row_total)).alias(f"{prefix}_total"))
-    lines = usage.groupBy("tenant", "usage_start", "raw_currency", "source_uuid").agg(*pre)
+            sums[f"{prefix}_{part}"] = F.when(rate == rate_name, F.col(c))
+        sums[f"{prefix}_total"] = F.when(rate == rate_name, row_total)
+    group = ["tenant", "usage_start", "raw_currency", "source_uuid"]
+    lines = usage.select(*group, rate.isin("Infrastructure", "Supplementary").alias("is_charge"),
+                         *[value.alias(name) for name, value in sums.items()]).groupBy(*group).agg(
+        F.count_if("is_charge").alias("charge_lines"), *[over_known("sum", name).alias(name) for name in sums])
 
     # Each reduced row gives a raw-cost row in the line's currency and, if it has
     # charge lines, a charge row that takes its currency from the cost model.
@@ -347,21 +347,16 @@ class KeyMetricsStaging:
 def fleet_totals_from(cloud: DataFrame, cluster_costs: DataFrame, capacity: DataFrame) -> DataFrame:
     """Per date, the sum of every staging measure over tenants and
     architectures; rows with a NULL date are dropped (they cannot be merged
-    into the history by date).  One union and one aggregation."""
-    parts = [
-        cloud.select("date", *CLOUD_MEASURES),
-        cluster_costs.select("date", *CLUSTER_COST_MEASURES),
-        capacity.select("date", *CAPACITY_MEASURES),
-    ]
-    union = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(
-        parts[2], allowMissingColumns=True
-    )
-    measures = CLOUD_MEASURES + CLUSTER_COST_MEASURES + CAPACITY_MEASURES
-    return (
-        union.where(F.col("date").isNotNull())
-        .groupBy("date")
-        .agg(*[F.sum(m).cast(_measure_type(m, monthly=True)).alias(f"total_{m}") for m in measures])
-    )
+    into the history by date).  Each staging table is summed by itself, so its
+    rows never carry the measures of the others; only one row per date and
+    table is brought together."""
+    totals = None
+    for staged, measures in ((cloud, CLOUD_MEASURES), (cluster_costs, CLUSTER_COST_MEASURES), (capacity, CAPACITY_MEASURES)):
+        part = staged.where(F.col("date").isNotNull()).groupBy("date").agg(
+            *[over_known("sum", m).cast(_measure_type(m, monthly=True)).alias(f"total_{m}") for m in measures])
+        totals = part if totals is None else totals.unionByName(part, allowMissingColumns=True)
+    # At most one of a date's rows has a value for a measure.
+    return totals.groupBy("date").agg(*[F.max(m).alias(m) for m in TOTAL_MEASURES])
 
 
 def fleet_totals_daily(t: Tables, p: RunParams, staging: KeyMetricsStaging | None = None) -> DataFrame:
@@ -374,12 +369,12 @@ def fleet_totals_daily(t: Tables, p: RunParams, staging: KeyMetricsStaging | Non
 # ---------------------------------------------------------------------------
 def _monthly(staged: DataFrame, keys_extra: list[str], rules: dict[str, str],
              rename: dict[str, str] | None = None, order: list[str] | None = None) -> DataFrame:
-    month = F.date_format("date", "yyyy-MM")
     aggs = []
     for m, rule in rules.items():
-        fn = F.sum if rule == "sum" else F.max
-        aggs.append(fn(m).cast(_measure_type(m, monthly=True)).alias(m))
-    grouped = staged.groupBy("schema", month.alias("month"), *keys_extra).agg(*aggs)
+        aggs.append(over_known(rule, m).cast(_measure_type(m, monthly=True)).alias(m))
+    # Grouped by the month's first day: only the months found are written out as text.
+    grouped = staged.groupBy("schema", F.trunc("date", "month").alias("month"), *keys_extra).agg(*aggs).withColumn(
+        "month", F.date_format("month", "yyyy-MM"))
     sort = [F.col("schema").asc_nulls_last(), F.col("month").asc_nulls_last()]
     sort += [F.col(k).asc_nulls_last() for k in keys_extra]
     out = pseudonymize(grouped.orderBy(*sort), "schema", "id")

@@ -84,7 +84,12 @@ def upsert_history(spark: SparkSession, path: str, updates: DataFrame) -> None:
         return
     finish_earlier_swap(spark, path, history_schema())
     old = spark.read.schema(history_schema()).parquet(path)
-    touched = upd.select(MONTH).distinct()
-    old_touched = old.join(touched, MONTH, "left_semi")
-    kept = old_touched.join(upd.select("date"), "date", "left_anti")
-    swap_staged_months(spark, path, kept.unionByName(upd), history_schema())
+    # A row per date, needed three times; without this all tenants are summed up each time.
+    upd = upd.persist()
+    try:
+        touched = upd.select(MONTH).distinct()
+        old_touched = old.join(touched, MONTH, "left_semi")
+        kept = old_touched.join(upd.select("date"), "date", "left_anti")
+        swap_staged_months(spark, path, kept.unionByName(upd), history_schema())
+    finally:
+        upd.unpersist()

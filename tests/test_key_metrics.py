@@ -61,6 +61,12 @@ def test_totals_cover_the_whole_history(spark, tmp_path):
     assert (january.total_volume_request_gb_mo, january.total_pvc_count, january.total_worker_node_cpu_cores) == (4 + 4 + 2, 4, 8)
 
 
+def test_calendar_is_filled_without_sorting_it(spark, tmp_path):
+    t = Tables(spark, tables(spark, tmp_path))
+    plan = key_metrics.cloud_costs_daily(t, RunParams())._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_monthly_totals_of_one_run(spark, tmp_path):
     got = {r.month: r.total_aws_unblended_cost for r in queries.customer_km_totals(spark, tables(spark, tmp_path)).collect()}
     assert got == {"2023-11": None, "2023-12": D("5.00"), "2024-01": D("11.00")}

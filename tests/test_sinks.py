@@ -75,6 +75,21 @@ def _totals(spark, rows):
     return spark.createDataFrame([tuple(r[c] for c in ["date", *TOTAL_MEASURES]) for r in data], schema)
 
 
+def test_merge_computes_the_updates_once(spark, tmp_path):
+    path, computed = str(tmp_path / "history"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    days = [(dt.date(2024, 1, 1), "1"), (dt.date(2024, 1, 2), "2")]
+    upsert_history(spark, path, _totals(spark, days))
+    update = _totals(spark, days)
+    upsert_history(spark, path, update.mapInArrow(count, update.schema))
+    assert computed.value == 2 and read_history(spark, path).count() == 2
+
+
 def test_history_upsert_replaces_dates_wholesale_and_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "history")
     d1, d2, d3 = dt.date(2023, 11, 5), dt.date(2023, 12, 1), dt.date(2024, 1, 2)
