@@ -46,3 +46,21 @@ def test_newest_uploads_are_read_once_in_a_run(spark):
             assert "InMemoryRelation" in plan and "file_completed_datetimes" not in plan
     finally:
         t.release_shared()
+
+
+def test_shared_cohorts_are_stored_compactly(spark):
+    from costlens.operators.cohorts import external_cohort
+    from costlens.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.001"))
+    expected = sorted(map(tuple, external_cohort(t, RunParams()).collect()))
+    t.release_shared()
+    before, t.keep_shared = folders(spark, "staging"), True
+    try:
+        cohort = external_cohort(t, RunParams())
+        assert len(folders(spark, "staging")) == len(before) + 1
+        assert sorted(map(tuple, cohort.collect())) == expected and cohort.rdd.getNumPartitions() == 1
+    finally:
+        t.release_shared()
+        t.release_staged()
+    assert folders(spark, "staging") == before
